@@ -18,6 +18,8 @@ The same positions give an exact global rank and an exact median.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,15 +28,21 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its lo
 
 
 def ensure_checkpoint_dir(spark) -> str:
-    """The context's checkpoint folder, taken from ``spark.checkpoint.dir``
-    when the context has none yet."""
+    """The context's checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir`` when the context has none yet. Only a
+    local master, whose tasks all run on this machine, may fall back to a
+    fresh temporary folder; a cluster must name a shared folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="debtlens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

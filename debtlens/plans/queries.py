@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
-from debtlens.operators import analytics, clean, star
+from debtlens.operators import analytics, clean, dashboard, integrity, report, star, summaries
 from debtlens.plans.workspace import Workspace
 
 
@@ -175,3 +175,146 @@ def countries_above_share(spark, source_dir):
 
 def dominant_indicator(spark, source_dir):
     return analytics.dominant_indicator(_rows(spark, source_dir))
+
+
+# Profile and summaries ----------------------------------------------------------
+
+
+def quality_profile(spark, source_dir):
+    """Stage counts of the cleaning run and the panel's size, one row."""
+    ws = workspace(spark, source_dir)
+    return summaries.quality_profile(ws.inputs, ws.config)
+
+
+def approx_quality_profile(spark, source_dir):
+    ws = workspace(spark, source_dir)
+    return summaries.approx_quality_profile(ws.inputs, ws.config)
+
+
+def top_countries(spark, source_dir):
+    return summaries.top_countries(workspace(spark, source_dir).panel_rows)
+
+
+def indicator_totals(spark, source_dir):
+    return summaries.indicator_totals(workspace(spark, source_dir).panel_rows)
+
+
+def region_totals(spark, source_dir):
+    return summaries.region_totals(workspace(spark, source_dir).panel_rows)
+
+
+def global_trend(spark, source_dir):
+    return summaries.global_trend(workspace(spark, source_dir).panel_rows)
+
+
+def region_totals_by_year(spark, source_dir):
+    return summaries.region_totals_by_year(workspace(spark, source_dir).panel_rows)
+
+
+def indicator_totals_by_year(spark, source_dir):
+    return summaries.indicator_totals_by_year(workspace(spark, source_dir).panel_rows)
+
+
+def headline_summary(spark, source_dir):
+    return summaries.headline_summary(workspace(spark, source_dir).panel_rows)
+
+
+# Integrity ------------------------------------------------------------------------
+
+
+def integrity_report(spark, source_dir):
+    """Violations per declared constraint of the numbered star."""
+    return integrity.integrity_report(workspace(spark, source_dir).star)
+
+
+# Dashboard --------------------------------------------------------------------------
+
+
+def _filled(spark, source_dir, numbered: bool = False):
+    ws = workspace(spark, source_dir)
+    panel = ws.panel if numbered else ws.panel_rows
+    serving = panel.select(*[c for c in star.SERVING_COLUMNS if c in panel.columns])
+    return dashboard.fill_unknown(serving)
+
+
+def fill_unknown(spark, source_dir):
+    return _filled(spark, source_dir, numbered=True)
+
+
+def filter_options(spark, source_dir):
+    return dashboard.filter_options(_filled(spark, source_dir))
+
+
+def slice_panel(spark, source_dir):
+    return dashboard.slice_panel(_filled(spark, source_dir, numbered=True))
+
+
+def headline_slice(spark, source_dir):
+    return dashboard.headline_slice(_filled(spark, source_dir))
+
+
+def kpis(spark, source_dir):
+    return dashboard.kpis(_filled(spark, source_dir))
+
+
+def approx_kpis(spark, source_dir):
+    return dashboard.kpis(_filled(spark, source_dir), approximate=True)
+
+
+def country_leaders(spark, source_dir):
+    return dashboard.country_leaders(_filled(spark, source_dir))
+
+
+def indicator_leaders(spark, source_dir):
+    return dashboard.indicator_leaders(_filled(spark, source_dir))
+
+
+def country_trends(spark, source_dir):
+    return dashboard.country_trends(_filled(spark, source_dir))
+
+
+def region_breakdown(spark, source_dir):
+    return dashboard.region_breakdown(_filled(spark, source_dir))
+
+
+# Report datasets ------------------------------------------------------------------------
+
+
+def _summaries(spark, source_dir, with_profile: bool = False) -> report.Summaries:
+    ws = workspace(spark, source_dir)
+    if with_profile:
+        profile, rows = summaries.profile_stages(ws.inputs, ws.config)
+        return report.from_panel(rows, ws.config, profile)
+    return report.from_panel(ws.panel_rows, ws.config)
+
+
+def top_n_concentration(spark, source_dir):
+    return report.top_n_concentration(_summaries(spark, source_dir))
+
+
+def leading_region(spark, source_dir):
+    return report.leading_region(_summaries(spark, source_dir))
+
+
+def period_change(spark, source_dir):
+    return report.period_change(_summaries(spark, source_dir))
+
+
+def insights(spark, source_dir):
+    return report.insights(_summaries(spark, source_dir))
+
+
+def key_metrics(spark, source_dir):
+    return report.key_metrics(_summaries(spark, source_dir, with_profile=True))
+
+
+def ranked_country_table(spark, source_dir):
+    return report.ranked_country_table(_summaries(spark, source_dir))
+
+
+def region_table(spark, source_dir):
+    return report.region_table(_summaries(spark, source_dir))
+
+
+def indicator_table(spark, source_dir):
+    return report.indicator_table(_summaries(spark, source_dir))

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from debtlens.operators.ids import ensure_checkpoint_dir
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_name: str = "debtlens") -> SparkSession:
     """A local session tuned for the panel jobs (AQE on, UI off, UTC)."""
@@ -26,14 +28,12 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and published outputs,
-    taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
+    """The cluster's shared folder for checkpoints and published outputs:
+    ``spark.checkpoint.dir`` (see :func:`ensure_checkpoint_dir`)."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return configured.rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    return os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
