@@ -132,21 +132,33 @@ def insights(s: Summaries) -> DataFrame:
     return out.filter(F.col("text").isNotNull()).select(F.col("position").cast("int"), "text").orderBy("position")
 
 
+KEY_METRIC_LABELS = (
+    "Main reporting year",
+    "Processed rows",
+    "Countries",
+    "Indicators",
+    "Total external debt",
+    "Highest-debt country",
+    "Lowest-debt country",
+)
+
+
 def key_metrics(s: Summaries) -> DataFrame:
     """Seven (metric, value) rows of the reporting year, as text."""
     if s.profile is None:
         raise ValueError("key metrics need the quality profile")
     joined = s.headline.crossJoin(F.broadcast(s.profile.select("cleaned_rows")))
-    labelled = joined.select(
-        F.col("main_year").cast("string").alias("Main reporting year"),
-        grouped_int(F.col("cleaned_rows")).alias("Processed rows"),
-        grouped_int(F.col("country_count")).alias("Countries"),
-        grouped_int(F.col("indicator_count")).alias("Indicators"),
-        money(F.col("total_external_debt_billions_usd")).alias("Total external debt"),
-        F.col("top_country").alias("Highest-debt country"),
-        F.col("lowest_country").alias("Lowest-debt country"),
+    values = (
+        F.col("main_year").cast("string"),
+        grouped_int(F.col("cleaned_rows")),
+        grouped_int(F.col("country_count")),
+        grouped_int(F.col("indicator_count")),
+        money(F.col("total_external_debt_billions_usd")),
+        F.col("top_country"),
+        F.col("lowest_country"),
     )
-    metrics = list(labelled.columns)
+    labelled = joined.select(*[v.alias(label) for v, label in zip(values, KEY_METRIC_LABELS)])
+    metrics = list(KEY_METRIC_LABELS)
     long = labelled.unpivot([], metrics, "metric", "value")
     order = F.array_position(F.array(*[F.lit(m) for m in metrics]), F.col("metric"))
     return long.orderBy(order)

@@ -62,12 +62,18 @@ def _with_billions(grouped: DataFrame) -> DataFrame:
 # Profile ---------------------------------------------------------------------
 
 
-def profile_stages(normalised: RawTables, config: PanelConfig = DEFAULT_CONFIG, approximate: bool = False):
+def profile_stages(
+    normalised: RawTables,
+    config: PanelConfig = DEFAULT_CONFIG,
+    approximate: bool = False,
+    panel: DataFrame | None = None,
+):
     """The one-row quality profile and the panel rows it describes.
 
     The whole export is deduplicated once (one shuffle of all rows): the
     copy counts give the raw and deduplicated row counts, the filter flag the
-    filtered count, and the same deduplicated rows feed the panel.
+    filtered count, and the same deduplicated rows feed the panel. A panel
+    that is already computed may be passed in for the panel counts.
     """
     layout = clean.resolve_layout(normalised.data, config)
     columns = len(normalised.data.columns)
@@ -80,8 +86,10 @@ def profile_stages(normalised: RawTables, config: PanelConfig = DEFAULT_CONFIG,
         F.count(F.lit(1)).cast("long").alias("dedup_rows"),
         F.count_if(keep).cast("long").alias("filtered_rows"),
     )
-    wide = groups.filter(keep).drop("__copies")
-    rows = clean.panel_rows(normalised, config, wide=wide)
+    if panel is None:
+        rows = clean.panel_rows(normalised, config, wide=groups.filter(keep).drop("__copies"))
+    else:
+        rows = panel
     distinct = (
         (lambda c: F.approx_count_distinct(c, 0.01)) if approximate else (lambda c: F.count_distinct(c))
     )

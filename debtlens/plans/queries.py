@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
 from debtlens.operators import analytics, clean, dashboard, integrity, report, star, summaries
+from debtlens.plans import jobs
 from debtlens.plans.workspace import Workspace
+from debtlens.session import new_run_dir, shared_dir
+from debtlens.sources import processed, sinks
 
 
 def workspace(spark: SparkSession, source_dir: str, config: PanelConfig = DEFAULT_CONFIG) -> Workspace:
@@ -318,3 +321,53 @@ def region_table(spark, source_dir):
 
 def indicator_table(spark, source_dir):
     return report.indicator_table(_summaries(spark, source_dir))
+
+
+# Whole runs ---------------------------------------------------------------------------
+
+
+def process_data_run(spark, source_dir):
+    """Write every output of a processing run to a fresh folder under the
+    shared folder; (output, rows) read back from the written tables."""
+    ws = workspace(spark, source_dir)
+    return jobs.process_data_run(ws, new_run_dir(spark, "processing")).counts
+
+
+def profile_document(spark, source_dir):
+    """Write the run's profile document and read it back as one flat row."""
+    ws = workspace(spark, source_dir)
+    output_dir = new_run_dir(spark, "profile")
+    panel = ws.panel_rows
+    files = [f"{name}.csv" for name in processed.output_names(ws.config.main_year)]
+    profile, _ = summaries.profile_stages(ws.inputs, ws.config, panel=panel)
+    document = sinks.profile_document(profile, files, summaries.headline_summary(panel, ws.config))
+    sinks.write_profile_json(document, output_dir)
+    return sinks.flatten_profile(processed.read_profile_json(spark, output_dir))
+
+
+def publish_star(spark, source_dir):
+    """Publish the star as catalog tables; (table_name, row_count) read back."""
+    ws = workspace(spark, source_dir)
+    return jobs.publish(ws, location=sinks.default_location(shared_dir(spark))).counts
+
+
+def analytical_sql_suite(spark, source_dir):
+    """Publish the star, then run the thirty analytical queries over the
+    published tables; (position, query, rows) per query."""
+    ws = workspace(spark, source_dir)
+    jobs.publish(ws, location=sinks.default_location(shared_dir(spark)))
+    results = jobs.run_analytical_suite(jobs.published_star(spark), ws.config)
+    return jobs.suite_summary(results)
+
+
+def report_run(spark, source_dir):
+    """Run the processing, then build every report dataset from its outputs."""
+    ws = workspace(spark, source_dir)
+    run = jobs.process_data_run(ws, new_run_dir(spark, "report"))
+    return jobs.report_datasets(jobs.summaries_from_outputs(spark, run.output_dir))
+
+
+def dashboard_refresh(spark, source_dir):
+    """Every dashboard dataset for the default selection (reporting year, all
+    regions, all measure types)."""
+    return jobs.dashboard_refresh(_filled(spark, source_dir))

@@ -10,11 +10,23 @@ from pyspark.sql import SparkSession
 from debtlens.operators.ids import ensure_checkpoint_dir
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_name: str = "debtlens") -> SparkSession:
-    """A local session tuned for the panel jobs (AQE on, UI off, UTC)."""
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int | None = None,
+    app_name: str = "debtlens",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A local session tuned for the panel jobs (AQE on, UI off, UTC).
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the shared folder for
+    checkpoints and published outputs.
+    """
     partitions = shuffle_partitions or cores
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
