@@ -239,7 +239,7 @@ _YEAR_COLUMNS_SQL = (
     f"AND CAST(substr(column_name, 2) AS INTEGER) BETWEEN {DEFAULT_CONFIG.start_year} AND {DEFAULT_CONFIG.end_year})"
 )
 
-QUALITY_PROFILE_SQL = PANEL_SQL + f"""
+QUALITY_PROFILE_SELECT_SQL = f"""
 SELECT
   (SELECT COUNT(*) FROM debt_wide) AS raw_rows,
   (SELECT COUNT(*) FROM information_schema.columns WHERE table_name = 'debt_wide') AS raw_columns,
@@ -254,6 +254,7 @@ SELECT
   (SELECT COUNT(DISTINCT series_code) FROM panel) AS indicators,
   (SELECT COUNT(*) FROM panel WHERE debt_value_usd IS NULL) AS missing_values_after_cleaning
 """
+QUALITY_PROFILE_SQL = PANEL_SQL + QUALITY_PROFILE_SELECT_SQL
 
 TOP_COUNTRIES_SQL = PANEL_SQL + f"""
 SELECT country_name, country_code, region, income_group, year, debt_value_usd, value_billions_usd

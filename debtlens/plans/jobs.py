@@ -267,3 +267,31 @@ def dashboard_refresh(filled: DataFrame, selection: dashboard.Selection = dashbo
 
 def run_dir(spark: SparkSession, label: str) -> str:
     return new_run_dir(spark, label)
+
+
+# DuckDB restatements of what the runs report, with the default parameters.
+_Y = DEFAULT_CONFIG.main_year
+_HC = DEFAULT_CONFIG.headline_code
+_OUTPUT_COUNTS = (
+    ("debt_cleaned_long", "SELECT COUNT(*) FROM panel"),
+    ("countries", "SELECT COUNT(*) FROM countries"),
+    ("indicators", "SELECT COUNT(*) FROM indicators"),
+    ("debt_data", "SELECT COUNT(*) FROM debt_data"),
+    (f"top_countries_total_external_debt_{_Y}",
+     f"SELECT LEAST(COUNT(*), 20) FROM panel WHERE series_code = '{_HC}' AND year = {_Y}"),
+    (f"indicator_totals_{_Y}",
+     f"SELECT COUNT(*) FROM (SELECT DISTINCT series_code, series_name, measure_type FROM panel WHERE year = {_Y})"),
+    (f"region_total_external_debt_{_Y}",
+     f"SELECT COUNT(DISTINCT region) FROM panel WHERE series_code = '{_HC}' AND year = {_Y}"),
+    ("global_total_external_debt_trend", f"SELECT COUNT(DISTINCT year) FROM panel WHERE series_code = '{_HC}'"),
+)
+
+PROCESS_DATA_RUN_SQL = star.STAR_SQL + "\n UNION ALL ".join(
+    f"SELECT '{name}' AS output, CAST(({count}) AS BIGINT) AS rows" for name, count in _OUTPUT_COUNTS
+)
+
+PUBLISH_STAR_SQL = star.STAR_SQL + "\n UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST((SELECT COUNT(*) FROM {name}) AS BIGINT) AS row_count"
+    for name in sinks.STAR_TABLES
+)
+

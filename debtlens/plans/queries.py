@@ -371,3 +371,12 @@ def dashboard_refresh(spark, source_dir):
     """Every dashboard dataset for the default selection (reporting year, all
     regions, all measure types)."""
     return jobs.dashboard_refresh(_filled(spark, source_dir))
+
+
+# DuckDB statement of the profile document read back as one flat row.
+_FILES_SQL = "[" + ", ".join(f"'{n}.csv'" for n in processed.output_names(DEFAULT_CONFIG.main_year)) + "]"
+PROFILE_DOCUMENT_SQL = (
+    summaries.HEADLINE_SUMMARY_CTES_SQL
+    + ", profile AS (" + summaries.QUALITY_PROFILE_SELECT_SQL + ")\n"
+    + f"SELECT profile.*, {_FILES_SQL} AS generated_files, summary.* FROM profile, summary"
+)
