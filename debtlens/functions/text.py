@@ -25,6 +25,16 @@ WHITESPACE = "".join(chr(c) for c in WHITESPACE_CODEPOINTS)
 WHITESPACE_SQL = " || ".join(f"chr({c})" for c in WHITESPACE_CODEPOINTS)
 
 
+# The same set as a Spark SQL string literal body (unicode escapes).
+WHITESPACE_SPARK_SQL = "".join(f"\\u{c:04X}" for c in WHITESPACE_CODEPOINTS)
+
+
+def trim_sql(name: str, alias: str | None = None) -> str:
+    """Spark SQL text of :func:`trim_text` over column ``name``; building one
+    projection from text is much cheaper than from many Column objects."""
+    return f"trim(BOTH '{WHITESPACE_SPARK_SQL}' FROM `{name}`) AS `{alias or name}`"
+
+
 def trim_text(column: Column | str) -> Column:
     """Strip leading and trailing white space; null stays null, blank stays blank."""
     col = F.col(column) if isinstance(column, str) else column

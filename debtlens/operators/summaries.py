@@ -78,7 +78,7 @@ def profile_stages(
     layout = clean.resolve_layout(normalised.data, config)
     columns = len(normalised.data.columns)
     keep = clean.keep_predicate(config)
-    groups = normalised.data.groupBy(*[F.col(f"`{c}`") for c in normalised.data.columns]).agg(
+    groups = normalised.data.groupBy(*normalised.data.columns).agg(
         F.count(F.lit(1)).alias("__copies")
     )
     stages = groups.agg(
