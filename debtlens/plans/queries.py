@@ -286,7 +286,7 @@ def region_breakdown(spark, source_dir):
 def _summaries(spark, source_dir, with_profile: bool = False) -> report.Summaries:
     ws = workspace(spark, source_dir)
     if with_profile:
-        profile, rows = summaries.profile_stages(ws.inputs, ws.config)
+        profile, rows = summaries.profile_stages(ws.inputs, ws.config, panel=ws.panel_rows)
         return report.from_panel(rows, ws.config, profile)
     return report.from_panel(ws.panel_rows, ws.config)
 

@@ -1,8 +1,14 @@
 """A workspace binds the raw inputs of one export to the derived tables.
 
-Each derived table is a lazy DataFrame built once per workspace; nothing is
-computed until an action runs. ``persist()`` keeps the panel for repeated use
-(a dashboard session or a whole processing run).
+Each derived table is a DataFrame built once per workspace. The unnumbered
+panel is written once to the shared checkpoint folder when it is first used
+(``materialise=True``, the default): most queries read the panel in more than
+one branch - the fact and a dimension, a total and its rows - and each branch
+would otherwise scan and deduplicate the whole export again, with a different
+filter pushed into it. The panel is a small fraction of the export (one
+counterpart, relevant series, the requested years), so writing it once is far
+cheaper than a second pass over the raw files. ``persist()`` keeps the
+numbered panel in memory for repeated use (a dashboard session).
 """
 
 from __future__ import annotations
@@ -14,19 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
 from debtlens.operators import clean, star
+from debtlens.operators.ids import ensure_checkpoint_dir
 from debtlens.sources.raw import RawTables, read_raw_tables
 
 
 class Workspace:
     """Raw inputs plus the cleaned panel and the star derived from them."""
 
-    def __init__(self, raw: RawTables, config: PanelConfig = DEFAULT_CONFIG):
+    def __init__(self, raw: RawTables, config: PanelConfig = DEFAULT_CONFIG, materialise: bool = True):
         self.raw = raw
         self.config = config
+        self.materialise = materialise
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, directory: str, config: PanelConfig = DEFAULT_CONFIG) -> "Workspace":
-        return cls(read_raw_tables(spark, directory), config)
+    def from_parquet(cls, spark: SparkSession, directory: str, config: PanelConfig = DEFAULT_CONFIG,
+                     materialise: bool = True) -> "Workspace":
+        return cls(read_raw_tables(spark, directory), config, materialise)
 
     @property
     def spark(self) -> SparkSession:
@@ -43,9 +52,14 @@ class Workspace:
 
     @cached_property
     def panel_rows(self) -> DataFrame:
-        """The panel without ids (cheaper when ids are not needed)."""
+        """The panel without ids (cheaper when ids are not needed); written to
+        the checkpoint folder on first use when the workspace materialises."""
         self.layout
-        return clean.panel_rows(self.inputs, self.config)
+        rows = clean.panel_rows(self.inputs, self.config)
+        if not self.materialise:
+            return rows
+        ensure_checkpoint_dir(self.spark)
+        return rows.checkpoint(eager=True)
 
     @cached_property
     def panel(self) -> DataFrame:

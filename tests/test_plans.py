@@ -23,7 +23,7 @@ def plan_text(df) -> str:
 
 @pytest.fixture(scope="module")
 def ws(spark, data_dir):
-    return Workspace.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
+    return Workspace.from_parquet(spark, os.path.join(data_dir, "sf0.001"), materialise=False)
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
