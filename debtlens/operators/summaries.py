@@ -183,6 +183,30 @@ def indicator_totals_by_year(panel: DataFrame, config: PanelConfig = DEFAULT_CON
     return _with_billions(grouped).orderBy("year", F.desc("debt_value_usd"), F.asc("series_code"))
 
 
+def panel_coverage(panel: DataFrame, layout: clean.Layout) -> DataFrame:
+    """Per (country_code, series_code): how many of the requested year columns
+    hold a finite amount, and that count as a share of the requested years.
+
+    Gaps in reporting show up as coverage below 1. Distinct years are counted
+    from a (code, series, year) pre-aggregate, so a hot country combines
+    map-side.
+    """
+    requested = len(layout.years)
+    years = panel.select("country_code", "series_code", "year").distinct()
+    return (
+        years.groupBy("country_code", "series_code")
+        .agg(F.count(F.lit(1)).cast("long").alias("years_reported"))
+        .select(
+            "country_code",
+            "series_code",
+            "years_reported",
+            F.lit(requested).cast("long").alias("years_requested"),
+            (F.col("years_reported") / F.lit(float(requested))).alias("coverage"),
+        )
+        .orderBy("country_code", "series_code")
+    )
+
+
 def headline_summary(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Twelve headline facts of year Y, one row.
 
@@ -318,3 +342,10 @@ summary AS (
 
 HEADLINE_SUMMARY_CTES_SQL = PANEL_SQL + _HEADLINE_SUMMARY_BODY
 HEADLINE_SUMMARY_SQL = HEADLINE_SUMMARY_CTES_SQL + "SELECT * FROM summary"
+
+PANEL_COVERAGE_SQL = PANEL_SQL + f"""
+SELECT country_code, series_code, COUNT(DISTINCT year) AS years_reported,
+       (SELECT COUNT(*) FROM {_YEAR_COLUMNS_SQL}) AS years_requested,
+       COUNT(DISTINCT year) / (SELECT COUNT(*) FROM {_YEAR_COLUMNS_SQL}) AS coverage
+FROM panel GROUP BY country_code, series_code
+"""

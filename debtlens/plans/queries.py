@@ -218,6 +218,12 @@ def indicator_totals_by_year(spark, source_dir):
     return summaries.indicator_totals_by_year(workspace(spark, source_dir).panel_rows)
 
 
+def panel_coverage(spark, source_dir):
+    """Share of requested years reported per country and series."""
+    ws = workspace(spark, source_dir)
+    return summaries.panel_coverage(ws.panel_rows, ws.layout)
+
+
 def headline_summary(spark, source_dir):
     return summaries.headline_summary(workspace(spark, source_dir).panel_rows)
 
