@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,21 @@ DATABASE = "international_debt"
 STAR_TABLES = ("countries", "indicators", "debt_data")
 
 
-def write_csv_outputs(outputs: dict[str, DataFrame], output_dir: str) -> list[str]:
+def write_csv_outputs(outputs: dict[str, DataFrame], output_dir: str, parallel_jobs: int = 4) -> list[str]:
     """Overwrite each table as a headed CSV folder ``<name>.csv``; returns the
-    file names in the given order."""
-    names = []
-    for name, df in outputs.items():
+    file names in the given order.
+
+    The tables do not depend on each other, so their write jobs are submitted
+    from a few threads at once: the small summaries run while the panel-sized
+    tables are still being written, and the cluster is not left idle between jobs.
+    """
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(table_path(output_dir, name))
-        names.append(f"{name}.csv")
-    return names
+        return f"{name}.csv"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        return list(pool.map(write, outputs.items()))
 
 
 def profile_document(profile: DataFrame, generated_files: list[str], summary: DataFrame) -> DataFrame:
