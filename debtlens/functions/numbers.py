@@ -57,7 +57,7 @@ def percent_of(part: Column, whole: Column, scale: int = 4) -> Column:
     types keep ten decimals in the quotient before the final rounding.
     """
     hundred = F.lit(100).cast("decimal(3,0)")
-    ratio = F.try_divide(part.cast(AMOUNT_TYPE) * hundred, whole.try_cast("decimal(30,4)"))
+    ratio = F.try_divide(part.try_cast(AMOUNT_TYPE) * hundred, whole.try_cast("decimal(30,4)"))
     return F.round(ratio, scale).cast("double")
 
 

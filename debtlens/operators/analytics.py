@@ -1,4 +1,4 @@
-"""The thirty analytical queries over the star.
+"""The thirty analytical queries over the star, plus the year-over-year change.
 
 Each takes the three star tables and the configuration (reporting year Y and
 headline code) and returns a lazy DataFrame. ``H`` below is the fact rows of
@@ -421,6 +421,35 @@ def dominant_indicator(star: Star, config: PanelConfig = DEFAULT_CONFIG) -> Data
     ).orderBy(F.desc("dominant_indicator_value_usd"), "country_name")
 
 
+def year_over_year_change(star: Star, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Headline external debt per country code and year, with the change from
+    the country's previous reported year (absolute and percent).
+
+    Repeated rows of one code and year are summed first; the window then
+    partitions by country code over at most one row per year, so it stays
+    small however skewed the panel is.
+    """
+    per_year = headline_rows(star, config, all_years=True).groupBy("country_code", "year").agg(
+        as_sum(F.sum("debt_value_usd")).alias("debt_value_usd")
+    )
+    window = Window.partitionBy("country_code").orderBy("year")
+    previous = per_year.select(
+        "country_code", "year", "debt_value_usd",
+        F.lag("year").over(window).alias("previous_year"),
+        F.lag("debt_value_usd").over(window).alias("previous_debt_value_usd"),
+    )
+    change = F.col("debt_value_usd") - F.col("previous_debt_value_usd")
+    return (
+        with_country_name(previous, star)
+        .select(
+            "country_code", "country_name", "year", "debt_value_usd", "previous_year", "previous_debt_value_usd",
+            change.cast("decimal(38,4)").alias("change_usd"),
+            percent_of(change, F.col("previous_debt_value_usd")).alias("change_pct"),
+        )
+        .orderBy("country_code", "year")
+    )
+
+
 # DuckDB restatements over the star CTEs, with the default parameters --------
 
 _H = f"(SELECT * FROM debt_data WHERE indicator_code = '{_HC}' AND year = {_Y})"
@@ -563,3 +592,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY debt_value
 JOIN countries c USING (country_code) JOIN indicators i USING (indicator_code)
 WHERE r.rn = 1
 """
+YEAR_OVER_YEAR_CHANGE_SQL = STAR_SQL + f""",
+per_year AS (
+  SELECT country_code, year, CAST(SUM(debt_value_usd) AS DECIMAL(38,4)) AS debt_value_usd
+  FROM debt_data WHERE indicator_code = '{_HC}' GROUP BY country_code, year
+),
+lagged AS (
+  SELECT *, LAG(year) OVER (PARTITION BY country_code ORDER BY year) AS previous_year,
+         LAG(debt_value_usd) OVER (PARTITION BY country_code ORDER BY year) AS previous_debt_value_usd
+  FROM per_year
+)
+SELECT l.country_code, c.country_name, l.year, l.debt_value_usd, l.previous_year, l.previous_debt_value_usd,
+       CAST(l.debt_value_usd - l.previous_debt_value_usd AS DECIMAL(38,4)) AS change_usd,
+       CAST(ROUND((l.debt_value_usd - l.previous_debt_value_usd) * 100 / NULLIF(l.previous_debt_value_usd, 0), 4)
+            AS DOUBLE) AS change_pct
+FROM lagged l JOIN countries c USING (country_code)
+"""
+

@@ -180,6 +180,11 @@ def dominant_indicator(spark, source_dir):
     return analytics.dominant_indicator(_rows(spark, source_dir))
 
 
+def year_over_year_change(spark, source_dir):
+    """Headline debt per country and year with the change from the previous reported year."""
+    return analytics.year_over_year_change(_rows(spark, source_dir))
+
+
 # Profile and summaries ----------------------------------------------------------
 
 
