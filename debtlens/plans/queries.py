@@ -19,8 +19,13 @@ from debtlens.session import new_run_dir, shared_dir
 from debtlens.sources import processed, sinks
 
 
-def workspace(spark: SparkSession, source_dir: str, config: PanelConfig = DEFAULT_CONFIG) -> Workspace:
-    return Workspace.from_parquet(spark, source_dir, config)
+def workspace(spark: SparkSession, source_dir: str, config: PanelConfig = DEFAULT_CONFIG,
+              numbered: bool = False) -> Workspace:
+    """A workspace over ``source_dir``. Jobs that read only the numbered panel
+    (``numbered=True``) skip writing the unnumbered one: numbering keeps its
+    input for its own two passes and checkpoints the result, which then serves
+    every branch."""
+    return Workspace.from_parquet(spark, source_dir, config, materialise=not numbered)
 
 
 # Cleaning and star ------------------------------------------------------------
@@ -28,7 +33,7 @@ def workspace(spark: SparkSession, source_dir: str, config: PanelConfig = DEFAUL
 
 def clean_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The numbered country x series x year panel."""
-    return workspace(spark, source_dir).panel
+    return workspace(spark, source_dir, numbered=True).panel
 
 
 def series_classification(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,11 +51,11 @@ def dim_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_debt(spark: SparkSession, source_dir: str) -> DataFrame:
-    return workspace(spark, source_dir).star.fact
+    return workspace(spark, source_dir, numbered=True).star.fact
 
 
 def serving_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.serving_table(workspace(spark, source_dir).panel)
+    return star.serving_table(workspace(spark, source_dir, numbered=True).panel)
 
 
 # Analytical queries -------------------------------------------------------------
@@ -238,14 +243,14 @@ def headline_summary(spark, source_dir):
 
 def integrity_report(spark, source_dir):
     """Violations per declared constraint of the numbered star."""
-    return integrity.integrity_report(workspace(spark, source_dir).star)
+    return integrity.integrity_report(workspace(spark, source_dir, numbered=True).star)
 
 
 # Dashboard --------------------------------------------------------------------------
 
 
 def _filled(spark, source_dir, numbered: bool = False):
-    ws = workspace(spark, source_dir)
+    ws = workspace(spark, source_dir, numbered=numbered)
     panel = ws.panel if numbered else ws.panel_rows
     serving = panel.select(*[c for c in star.SERVING_COLUMNS if c in panel.columns])
     return dashboard.fill_unknown(serving)
@@ -340,7 +345,7 @@ def indicator_table(spark, source_dir):
 def process_data_run(spark, source_dir):
     """Write every output of a processing run to a fresh folder under the
     shared folder; (output, rows) read back from the written tables."""
-    ws = workspace(spark, source_dir)
+    ws = workspace(spark, source_dir, numbered=True)
     return jobs.process_data_run(ws, new_run_dir(spark, "processing")).counts
 
 
@@ -358,14 +363,14 @@ def profile_document(spark, source_dir):
 
 def publish_star(spark, source_dir):
     """Publish the star as catalog tables; (table_name, row_count) read back."""
-    ws = workspace(spark, source_dir)
+    ws = workspace(spark, source_dir, numbered=True)
     return jobs.publish(ws, location=sinks.default_location(shared_dir(spark))).counts
 
 
 def analytical_sql_suite(spark, source_dir):
     """Publish the star, then run the thirty analytical queries over the
     published tables; (position, query, rows) per query."""
-    ws = workspace(spark, source_dir)
+    ws = workspace(spark, source_dir, numbered=True)
     jobs.publish(ws, location=sinks.default_location(shared_dir(spark)))
     results = jobs.run_analytical_suite(jobs.published_star(spark), ws.config)
     return jobs.suite_summary(results)
@@ -373,7 +378,7 @@ def analytical_sql_suite(spark, source_dir):
 
 def report_run(spark, source_dir):
     """Run the processing, then build every report dataset from its outputs."""
-    ws = workspace(spark, source_dir)
+    ws = workspace(spark, source_dir, numbered=True)
     run = jobs.process_data_run(ws, new_run_dir(spark, "report"))
     return jobs.report_datasets(jobs.summaries_from_outputs(spark, run.output_dir))
 
