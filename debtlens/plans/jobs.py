@@ -17,7 +17,6 @@ from debtlens.config import DEFAULT_CONFIG, PanelConfig
 from debtlens.functions.formatting import money
 from debtlens.operators import analytics, dashboard, report, star, summaries
 from debtlens.plans.workspace import Workspace
-from debtlens.session import new_run_dir
 from debtlens.sources import processed, sinks
 
 
@@ -265,10 +264,6 @@ def dashboard_refresh(filled: DataFrame, selection: dashboard.Selection = dashbo
     return out
 
 
-def run_dir(spark: SparkSession, label: str) -> str:
-    return new_run_dir(spark, label)
-
-
 # DuckDB restatements of what the runs report, with the default parameters.
 _Y = DEFAULT_CONFIG.main_year
 _HC = DEFAULT_CONFIG.headline_code
