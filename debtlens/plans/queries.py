@@ -20,12 +20,16 @@ from debtlens.sources import processed, sinks
 
 
 def workspace(spark: SparkSession, source_dir: str, config: PanelConfig = DEFAULT_CONFIG,
-              numbered: bool = False) -> Workspace:
-    """A workspace over ``source_dir``. Jobs that read only the numbered panel
-    (``numbered=True``) skip writing the unnumbered one: numbering keeps its
-    input for its own two passes and checkpoints the result, which then serves
-    every branch."""
-    return Workspace.from_parquet(spark, source_dir, config, materialise=not numbered)
+              numbered: bool = False, single_branch: bool = False) -> Workspace:
+    """A workspace over ``source_dir``.
+
+    Jobs that read only the numbered panel (``numbered=True``) skip writing the
+    unnumbered one: numbering keeps its input for its own two passes and
+    checkpoints the result, which then serves every branch. Jobs that read the
+    panel in a single branch (``single_branch=True``) skip it too, since they
+    scan the export once either way.
+    """
+    return Workspace.from_parquet(spark, source_dir, config, materialise=not (numbered or single_branch))
 
 
 # Cleaning and star ------------------------------------------------------------
@@ -38,7 +42,7 @@ def clean_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def series_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every series of the export with its relevance flag and measure type."""
-    ws = workspace(spark, source_dir)
+    ws = workspace(spark, source_dir, single_branch=True)
     return clean.series_classification(ws.inputs, ws.config, normalised=True)
 
 
@@ -205,32 +209,32 @@ def approx_quality_profile(spark, source_dir):
 
 
 def top_countries(spark, source_dir):
-    return summaries.top_countries(workspace(spark, source_dir).panel_rows)
+    return summaries.top_countries(workspace(spark, source_dir, single_branch=True).panel_rows)
 
 
 def indicator_totals(spark, source_dir):
-    return summaries.indicator_totals(workspace(spark, source_dir).panel_rows)
+    return summaries.indicator_totals(workspace(spark, source_dir, single_branch=True).panel_rows)
 
 
 def region_totals(spark, source_dir):
-    return summaries.region_totals(workspace(spark, source_dir).panel_rows)
+    return summaries.region_totals(workspace(spark, source_dir, single_branch=True).panel_rows)
 
 
 def global_trend(spark, source_dir):
-    return summaries.global_trend(workspace(spark, source_dir).panel_rows)
+    return summaries.global_trend(workspace(spark, source_dir, single_branch=True).panel_rows)
 
 
 def region_totals_by_year(spark, source_dir):
-    return summaries.region_totals_by_year(workspace(spark, source_dir).panel_rows)
+    return summaries.region_totals_by_year(workspace(spark, source_dir, single_branch=True).panel_rows)
 
 
 def indicator_totals_by_year(spark, source_dir):
-    return summaries.indicator_totals_by_year(workspace(spark, source_dir).panel_rows)
+    return summaries.indicator_totals_by_year(workspace(spark, source_dir, single_branch=True).panel_rows)
 
 
 def panel_coverage(spark, source_dir):
     """Share of requested years reported per country and series."""
-    ws = workspace(spark, source_dir)
+    ws = workspace(spark, source_dir, single_branch=True)
     return summaries.panel_coverage(ws.panel_rows, ws.layout)
 
 
