@@ -6,7 +6,7 @@ MinHash samples are candidates; their odd sketches (parity bitmaps of the same
 samples) rule out those that are clearly less alike, and the rest are confirmed
 on their full sets.
 
-Inside a band's bucket, all classes are first compared with one centre, which
+Inside a large bucket, all classes are first compared with one centre, which
 joins a large group of copies in a few comparisons per class. Only pairs whose
 ends are still in different groups are then compared one by one, so no link
 between groups is missed and no group is expanded into all its pairs.
@@ -31,8 +31,10 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS = 256
 #: Candidates whose estimated similarity lies this much below the threshold are dropped: over five standard errors.
 MARGIN = 0.25
-#: Centres tried in each bucket before the rest is compared pair by pair, and pairs per class that end this early.
-CENTRES, FEW_PAIRS = 4, 4
+#: Buckets up to this size are compared pair by pair at once.
+SMALL_BUCKET = 6
+#: Centres tried in each larger bucket, at most, before what is still apart is compared pair by pair.
+CENTRES = 4
 
 _UPPER_TO_LOWER = np.arange(256, dtype=np.uint8)
 _UPPER_TO_LOWER[65:91] += 32
@@ -88,34 +90,33 @@ def estimated(left: str, right: str) -> Column:
     return 1 + F.log(inside) * (SKETCH_BITS / (4 * BANDS * ROWS))
 
 
+def _closer(links: DataFrame) -> DataFrame:
+    """The links ``a > b`` after joining each node's larger, then its smaller neighbours to its least one."""
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m"))
+    large = both.where("b > a").join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), "m")
+    small = large.join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+    return saved(small.union(least.select("n", "m")).distinct(), "links")
+
+
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the least node reachable, for each node of the links ``a``, ``b``.
+    """``node`` and ``root``, the least node reachable, for each node with a smaller one among the links ``a``, ``b``.
 
-    Alternates between linking each node's larger and smaller neighbours to
-    its least neighbour, until nothing changes. A node with many links is only
-    ever joined and counted with partial sums, never gathered.
+    Repeats until every node is linked with its root alone. A node with many
+    links is only ever joined and counted with partial sums, never gathered.
     """
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    links = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    last = state(links)
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), "m")
-        small = large.join(least, F.col("a") == F.col("n"))
-        small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").union(least.select("n", "m"))
-        links = saved(small.distinct(), "links")
-        now = state(links)
-        if now == last:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
-        last = now
-
-
-def confirmed(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of classes whose full shingle sets are alike enough."""
+        links = _closer(links)
+        inner = links.select(F.col("b").alias("a"), F.lit(1).alias("as_root")).distinct()
+        open_ends = links.select("a", F.lit(0).alias("as_root")).union(inner).groupBy("a").count().where("count > 1")
+        if open_ends.isEmpty():
+            return links.toDF("node", "root")
+
+
+def confirmed(pairs: DataFrame, full: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of rows of ``full`` (``r``, ``sketch``, ``body``) whose shingle sets are alike enough."""
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,50 +126,49 @@ def confirmed(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) ->
             sizes = (similarity(sets[i], sets[j]) for i, j in ends.T)
             yield batch.select(["a", "b"]).filter(pa.array([100 * common >= percent * union for common, union in sizes], pa.bool_()))
 
-    left, right = bodies.toDF("c", "left"), bodies.toDF("d", "right")
-    both = pairs.join(left, F.col("a") == F.col("c")).join(right, F.col("b") == F.col("d"))
+    both = pairs.join(full.toDF("a", "one", "left"), "a").join(full.toDF("b", "other", "right"), "b")
+    both = both.where(estimated("one", "other") >= percent / 100 - MARGIN)
     return both.select("a", "b", "left", "right").mapInArrow(alike, "a long, b long")
 
 
-def _links(members: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links that join all linked classes; ``members`` has each class in its buckets."""
-    enough = estimated("sketch", "other") >= percent / 100 - MARGIN
-    grouped, links = members.withColumn("root", F.col("c")), None
-    for turn in range(CENTRES + 1):
+def _with_centre(grouped: DataFrame, turn: int) -> DataFrame:
+    """Each class with one centre of its bucket, another one each turn, where the two are apart."""
+    centre = F.min_by(F.struct(F.col("r").alias("d"), F.col("root").alias("top")), F.xxhash64("r", F.lit(turn)))
+    return grouped.join(grouped.groupBy("band").agg(centre.alias("centre")).select("band", "centre.*"), "band").where("root != top")
+
+
+def _each_pair(grouped: DataFrame) -> DataFrame:
+    """All pairs of a bucket that are apart."""
+    return grouped.join(grouped.select("band", F.col("r").alias("d"), F.col("root").alias("top")), "band").where("root < top")
+
+
+def _links(members: DataFrame, full: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links that join all linked classes; ``members`` has the buckets ``band`` of each class ``r``, with their sizes ``n``."""
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.greatest("r", "d").alias("a"), F.least("r", "d").alias("b")).distinct()
+        return saved(confirmed(pairs, full, words, percent), "confirmed")
+
+    apart = members.withColumn("root", F.col("r"))
+    large = apart.where(F.col("n") > SMALL_BUCKET)
+    links = checked(_each_pair(apart.where(F.col("n") <= SMALL_BUCKET)).select("r", "d").union(_with_centre(large, 0).select("r", "d")))
+    for turn in range(1, CENTRES + 1):
+        links = _closer(links)
+        roots = links.groupBy("a").agg(F.min("b").alias("near"))  # in the same group, if not yet its root
+        grouped = saved(large.join(roots, F.col("r") == F.col("a"), "left").select("r", "band", F.coalesce("near", "r").alias("root")), "grouped")
         sizes = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-        apart, total = sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("same")) / 2, F.sum("n")).first()
-        if not apart:
+        pairs, entries = sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("same")) / 2, F.sum("n")).first()
+        if not pairs:
             break
-        last = turn == CENTRES or apart <= FEW_PAIRS * total
-        if last:  # every pair whose ends are still apart
-            ends = grouped.select("band", F.col("c").alias("d"), F.col("sketch").alias("other"), F.col("root").alias("top"))
-            near = (F.col("root") < F.col("top")) & enough
-        else:  # every class with one centre of its bucket
-            centre = F.min_by(F.struct(F.col("c").alias("d"), F.col("sketch").alias("other"), F.col("root").alias("top")), F.xxhash64("c", F.lit(turn)))
-            ends = grouped.groupBy("band").agg(centre.alias("centre")).select("band", "centre.*")
-            near = (F.col("root") != F.col("top")) & enough
-        pairs = grouped.join(ends, "band").where(near).select(F.greatest("c", "d").alias("a"), F.least("c", "d").alias("b")).distinct()
-        new = saved(confirmed(saved(pairs, "pairs"), bodies, words, percent), "confirmed")
-        links = new if links is None else links.union(new)
+        last = turn == CENTRES or pairs <= entries
+        links = links.union(checked(_each_pair(grouped) if last else _with_centre(grouped, turn)))
         if last:
             break
-        roots = components(links)
-        grouped = saved(members.join(roots, F.col("c") == F.col("node"), "left").select(*members.columns, F.coalesce("root", "c").alias("root")), "grouped")
-    return members.select(F.col("c").alias("a"), F.col("c").alias("b")).limit(0) if links is None else links
+    return links
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
-    """One row per row of ``docs``: its other columns with ``n_shingles``, ``component_id`` and ``kept``.
-
-    Two texts are linked when ``100 * intersection >= percent * union`` of their
-    shingle sets. ``component_id`` is the smallest key reachable over links,
-    ``kept`` marks the rows that have it as their own key. Texts without words
-    are linked with nothing. Rows with a null key take the component of their
-    group, and are kept when no row of it has a key. Rows that repeat a key are
-    told apart by their texts. Columns with the added names are replaced.
-    """
-    docs = docs.drop("n_shingles", "component_id", "kept")
-    others = [c for c in docs.columns if c != text]
+def _grouped(docs: DataFrame, text: str, words: int, percent: int) -> tuple[DataFrame, DataFrame, str, str, str]:
+    """The stored documents and their rows without texts, with the names of the columns for row number, set size and group."""
     row, size, own, bands, sketch = fresh(docs, "row", "n_shingles", "own", "bands", "sketch")
     fields = [T.StructField(size, T.LongType()), T.StructField(own, T.LongType()), T.StructField(bands, T.ArrayType(T.LongType())), T.StructField(sketch, T.ArrayType(T.LongType()))]
 
@@ -183,22 +183,48 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     table = saved(docs.withColumn(row, F.monotonically_increasing_id()).mapInArrow(sketched, T.StructType([*docs.schema.fields, T.StructField(row, T.LongType()), *fields])), "sketches")
     full = table.where(F.col(size) > 0)
-    classes = full.groupBy(F.col(own).alias("c")).agg(F.min(row).alias("r"))
-    firsts = full.select(F.col(row).alias("r"), F.col(bands).alias("bands"), F.col(sketch).alias("sketch")).join(classes, "r")
-    members = firsts.select("c", "r", "sketch", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = saved(members.join(shared, "band"), "members")
-    bodies = saved(full.select(F.col(row).alias("r"), F.col(text).alias("body")).join(members.select("c", "r").distinct(), "r").select("c", "body"), "bodies")
-    groups = components(_links(members.select("c", "band", "sketch"), bodies, words, percent))
-
-    rows = table.select(*others, size, own)
-    node, top = fresh(rows, "node", "top")
-    rows = rows.join(groups.toDF(node, top), F.col(own) == F.col(node), "left")
-    root = F.coalesce(F.col(top), F.col(own))
-    group, least = fresh(rows, "group", "least")
-    rows = rows.withColumn(group, root)
-    smallest = rows.where(F.col(size) > 0).groupBy(F.col(group).alias("g")).agg(F.min(key).alias(least))
-    g, = fresh(rows, "g")
-    rows = rows.join(smallest.toDF(g, least), (F.col(group) == F.col(g)) & (F.col(size) > 0), "left")
+    classes = full.groupBy(own).agg(F.min(row).alias("first"))
+    firsts = full.select(F.col(row).alias("r"), F.explode(bands).alias("band")).join(classes.select(F.col("first").alias("r")), "r", "left_semi")
+    shared = firsts.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = saved(firsts.join(shared, "band"), "members")
+    bodies = full.select(F.col(row).alias("r"), F.col(sketch).alias("sketch"), F.col(text).alias("body"))
+    bodies = saved(bodies.join(members.select("r").distinct(), "r", "left_semi"), "bodies")
+    groups = components(_links(members, bodies, words, percent))
+
+    # The class of a row is named by its first row, and its group by the least of these.
+    rows = table.drop(text, bands, sketch)
+    which, first, node, top = fresh(rows, "which", "first", "node", "top")
+    roots = classes.toDF(which, first).join(groups.toDF(node, top), F.col(first) == F.col(node), "left")
+    rows = rows.join(roots.select(which, F.coalesce(top, first).alias(top)), F.col(own) == F.col(which), "left")
+    return table, rows.drop(own, which), row, size, top
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
+    """One row per row of ``docs``: its other columns with ``n_shingles``, ``component_id`` and ``kept``.
+
+    Two texts are linked when ``100 * intersection >= percent * union`` of their
+    shingle sets. ``component_id`` is the smallest key reachable over links,
+    ``kept`` marks the rows that have it as their own key. Texts without words
+    are linked with nothing. Rows with a null key take the component of their
+    group, and are kept when no row of it has a key. Rows that repeat a key are
+    told apart by their texts. Columns with the added names are replaced.
+    """
+    docs = docs.drop("n_shingles", "component_id", "kept")
+    others = [c for c in docs.columns if c != text]
+    _, rows, _, size, group = _grouped(docs, text, words, percent)
+    g, least = fresh(rows, "g", "least")
+    smallest = rows.where(F.col(size) > 0).groupBy(F.col(group).alias(g)).agg(F.min(key).alias(least))
+    rows = rows.withColumnRenamed(group, own := "of_" + group).join(smallest, (F.col(own) == F.col(g)) & (F.col(size) > 0), "left")
     component = F.when(F.col(size) > 0, F.col(least)).otherwise(F.col(key))
     return rows.select(*others, F.col(size).alias("n_shingles"), component.alias("component_id"), F.col(key).eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: that with the smallest key, null keys last.
+
+    Texts without words all stay. Of repeated rows, one stays.
+    """
+    table, rows, row, size, group = _grouped(docs, text, words, percent)
+    first = F.min_by(row, F.struct(F.col(key).isNull(), F.col(key), F.col(row)))
+    kept = rows.where(F.col(size) > 0).groupBy(group).agg(first.alias(row)).select(row).union(rows.where(F.col(size) == 0).select(row))
+    return table.join(kept, row, "left_semi").select(docs.columns)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtlens.llm.decontaminate import find_contamination
 from debtlens.llm.lines import drop_boilerplate, html_lines
 from debtlens.llm.near import near_duplicates
+from debtlens.llm.pieces import decode, encode
+from debtlens.llm.repeats import remove_repeats
 from debtlens.llm.shards import shuffle_into_shards
+from debtlens.llm.token_files import read_tokens, write_tokens
+from debtlens.llm.topk import top_k
 from debtlens.llm.toxicity import fit, with_toxicity
+from debtlens.session import new_run_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,6 +33,39 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the words of passages of 35 words or more that occur elsewhere too."""
+    left = remove_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty best matches of every twentieth vector among all others."""
+    return top_k(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sentence_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text again."""
+    with open(model_file or _tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    ids = encode(_table(spark, source_dir, "documents").select("doc_id", "text"), model)
+    back = decode(ids, model)
+    return back.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def token_files(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """What the Huffman-coded token files of all documents hold, read back."""
+    with open(tokenizer_file or _tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    folder = new_run_dir(spark, "tokens")
+    write_tokens(_table(spark, source_dir, "documents"), folder, tokenizer, end=2)
+    return read_tokens(spark, folder).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _held_out(key: Column) -> Column:
     """A fifth of the keys, on which no model is trained."""
     return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(True))

@@ -2,8 +2,8 @@
 
 A word's vector is the mean of the embeddings of its character n-grams, so an
 unseen misspelling shares most of its vector with the known word. A passage is
-the mean of its word vectors, repeated words counting once, and a text is as toxic as its worst passage.
-Embeddings and softmax are trained together in NumPy on a bounded sample; as
+the mean of its word vectors, repeated words counting once, and a text is as
+toxic as its worst passage. Embeddings and softmax are trained together in NumPy on a bounded sample; as
 the model is linear, it then collapses to one number per n-gram, which every
 task gets.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from debtlens.llm.words import BYTE_BASE, _byte_values, slices, span_hashes, text_bytes, window_starts, word_spans
+from debtlens.llm.words import BYTE_BASE, _byte_values, distinct_spans, slices, span_hashes, text_bytes, window_starts, word_spans
 
 #: Lengths in bytes of the n-grams of a word between its two marks.
 GRAMS = (3, 4, 5, 6)
@@ -45,11 +45,7 @@ def _vocabulary(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words, the word number at each place, and the words before each text."""
     data, offsets = text_bytes(texts)
     starts, ends, before = word_spans(data, offsets)
-    edges = np.empty(2 * len(starts) + 1, np.int64)
-    edges[0], edges[1::2], edges[2::2] = 0, starts, ends
-    pieces = pa.LargeStringArray.from_buffers(2 * len(starts), pa.py_buffer(edges), pa.py_buffer(data))
-    coded = pieces.take(pa.array(np.arange(1, 2 * len(starts), 2))).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), before
+    return *distinct_spans(data, starts, ends), before
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -94,6 +94,21 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return span_hashes(_byte_values()[data], starts, ends, BYTE_BASE)
 
 
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct strings among ``data[start:end]``, and the number of the string at each place."""
+    edges = np.empty(2 * len(starts) + 1, np.int64)
+    edges[0], edges[1::2], edges[2::2] = 0, starts, ends
+    pieces = pa.LargeStringArray.from_buffers(2 * len(starts), pa.py_buffer(edges), pa.py_buffer(data))
+    coded = pieces.take(pa.array(np.arange(1, 2 * len(starts), 2))).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+
+
+def spread_runs(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` (of these sizes) one after the other, in the order of ``codes``."""
+    begins, counts = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+    return flat[np.arange(counts.sum()) + np.repeat(begins - (np.cumsum(counts) - counts), counts)]
+
+
 def window_starts(before: np.ndarray, width: int) -> np.ndarray:
     """Positions at which a run of ``width`` words lies within one text; ``before`` as from ``word_spans``."""
     counts = np.diff(before)
