@@ -11,6 +11,7 @@ from debtlens.llm.decontaminate import find_contamination
 from debtlens.llm.lines import drop_boilerplate, html_lines
 from debtlens.llm.near import near_duplicates
 from debtlens.llm.pieces import decode, encode
+from debtlens.llm.quality import rate_quality
 from debtlens.llm.repeats import remove_repeats
 from debtlens.llm.shards import shuffle_into_shards
 from debtlens.llm.token_files import read_tokens, write_tokens
@@ -66,6 +67,13 @@ def token_files(spark: SparkSession, source_dir: str, tokenizer_file: str | None
     return read_tokens(spark, folder).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The perplexity of every document under a model of those labelled good, and whether its language's limit allows it."""
+    labels = _table(spark, source_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang").join(labels, "doc_id", "left")
+    return rate_quality(docs, "trusted").select("doc_id", "lang", "perplexity", F.col("good").alias("kept"))
+
+
 def _held_out(key: Column) -> Column:
     """A fifth of the keys, on which no model is trained."""
     return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(True))
