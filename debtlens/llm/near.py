@@ -29,8 +29,8 @@ from debtlens.llm.words import WORD_BASE, mixed, slices, span_hashes, text_bytes
 BANDS, ROWS = 32, 4
 #: Bits of an odd sketch, kept as 64-bit words.
 SKETCH_BITS = 256
-#: Candidates whose estimated similarity lies this much below the threshold are dropped: over five standard errors.
-MARGIN = 0.25
+#: Candidates whose estimated similarity lies this much below the threshold are dropped: over four standard errors.
+MARGIN = 0.2
 #: Buckets up to this size are compared pair by pair at once.
 SMALL_BUCKET = 6
 #: Centres tried in each larger bucket, at most, before what is still apart is compared pair by pair.
@@ -116,7 +116,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, full: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of rows of ``full`` (``r``, ``sketch``, ``body``) whose shingle sets are alike enough."""
+    """The pairs ``a > b`` of rows of ``full`` (``r``, ``body``) whose shingle sets are alike enough."""
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,42 +126,46 @@ def confirmed(pairs: DataFrame, full: DataFrame, words: int, percent: int) -> Da
             sizes = (similarity(sets[i], sets[j]) for i, j in ends.T)
             yield batch.select(["a", "b"]).filter(pa.array([100 * common >= percent * union for common, union in sizes], pa.bool_()))
 
-    both = pairs.join(full.toDF("a", "one", "left"), "a").join(full.toDF("b", "other", "right"), "b")
-    both = both.where(estimated("one", "other") >= percent / 100 - MARGIN)
-    return both.select("a", "b", "left", "right").mapInArrow(alike, "a long, b long")
+    # Stored first: where the pairs are few, the texts are picked without shuffling them.
+    ends = saved(pairs, "pairs").select("a", "b", F.explode(F.array("a", "b")).alias("r"))
+    both = full.join(ends, "r").groupBy("a", "b").agg(F.max_by("body", "r").alias("left"), F.min_by("body", "r").alias("right"))
+    return both.mapInArrow(alike, "a long, b long")
 
 
-def _with_centre(grouped: DataFrame, turn: int) -> DataFrame:
-    """Each class with one centre of its bucket, another one each turn, where the two are apart."""
-    centre = F.min_by(F.struct(F.col("r").alias("d"), F.col("root").alias("top")), F.xxhash64("r", F.lit(turn)))
-    return grouped.join(grouped.groupBy("band").agg(centre.alias("centre")).select("band", "centre.*"), "band").where("root != top")
+def _pairs(grouped: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Classes of ``grouped`` and ``others`` in one bucket that are apart, and alike by their sketches."""
+    apart = F.col("root") < F.col("top") if others is grouped else F.col("root") != F.col("top")
+    own, other = grouped.alias("own"), others.select("band", F.col("r").alias("d"), F.col("root").alias("top"), F.col("sketch").alias("other")).hint("merge")  # stored, it looks far smaller than it is
+    near = estimated("sketch", "other") >= percent / 100 - MARGIN
+    found = own.join(other, (F.col("own.band") == other["band"]) & apart & near)
+    return found.select(F.greatest("r", "d").alias("a"), F.least("r", "d").alias("b"))
 
 
-def _each_pair(grouped: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are apart."""
-    return grouped.join(grouped.select("band", F.col("r").alias("d"), F.col("root").alias("top")), "band").where("root < top")
+def _with_centre(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each class with one centre of its bucket, another one each turn."""
+    centre = F.min_by(F.struct("r", "root", "sketch"), F.xxhash64("r", F.lit(turn)))
+    return _pairs(grouped, grouped.groupBy("band").agg(centre.alias("centre")).select("band", "centre.*"), percent)
 
 
 def _links(members: DataFrame, full: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links that join all linked classes; ``members`` has the buckets ``band`` of each class ``r``, with their sizes ``n``."""
 
     def checked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.greatest("r", "d").alias("a"), F.least("r", "d").alias("b")).distinct()
-        return saved(confirmed(pairs, full, words, percent), "confirmed")
+        return saved(confirmed(pairs.distinct(), full, words, percent), "confirmed")
 
     apart = members.withColumn("root", F.col("r"))
-    large = apart.where(F.col("n") > SMALL_BUCKET)
-    links = checked(_each_pair(apart.where(F.col("n") <= SMALL_BUCKET)).select("r", "d").union(_with_centre(large, 0).select("r", "d")))
+    small, large = apart.where(F.col("n") <= SMALL_BUCKET), apart.where(F.col("n") > SMALL_BUCKET)
+    links = checked(_pairs(small, small, percent).union(_with_centre(large, 0, percent)))
     for turn in range(1, CENTRES + 1):
         links = _closer(links)
         roots = links.groupBy("a").agg(F.min("b").alias("near"))  # in the same group, if not yet its root
-        grouped = saved(large.join(roots, F.col("r") == F.col("a"), "left").select("r", "band", F.coalesce("near", "r").alias("root")), "grouped")
+        grouped = saved(large.drop("root").join(roots, F.col("r") == F.col("a"), "left").select("r", "band", "sketch", F.coalesce("near", "r").alias("root")), "grouped")
         sizes = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
         pairs, entries = sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("same")) / 2, F.sum("n")).first()
         if not pairs:
             break
         last = turn == CENTRES or pairs <= entries
-        links = links.union(checked(_each_pair(grouped) if last else _with_centre(grouped, turn)))
+        links = links.union(checked(_pairs(grouped, grouped, percent) if last else _with_centre(grouped, turn, percent)))
         if last:
             break
     return links
@@ -186,10 +190,8 @@ def _grouped(docs: DataFrame, text: str, words: int, percent: int) -> tuple[Data
     classes = full.groupBy(own).agg(F.min(row).alias("first"))
     firsts = full.select(F.col(row).alias("r"), F.explode(bands).alias("band")).join(classes.select(F.col("first").alias("r")), "r", "left_semi")
     shared = firsts.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = saved(firsts.join(shared, "band"), "members")
-    bodies = full.select(F.col(row).alias("r"), F.col(sketch).alias("sketch"), F.col(text).alias("body"))
-    bodies = saved(bodies.join(members.select("r").distinct(), "r", "left_semi"), "bodies")
-    groups = components(_links(members, bodies, words, percent))
+    members = saved(firsts.join(shared, "band").join(full.select(F.col(row).alias("r"), F.col(sketch).alias("sketch")), "r"), "members")
+    groups = components(_links(members, full.select(F.col(row).alias("r"), F.col(text).alias("body")), words, percent))
 
     # The class of a row is named by its first row, and its group by the least of these.
     rows = table.drop(text, bands, sketch)

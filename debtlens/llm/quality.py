@@ -25,6 +25,8 @@ from debtlens.llm.words import mixed, slices, window_starts
 CHUNK_BYTES, PART_BYTES = 8_000_000, 2_000_000
 #: Each text is judged as if so many characters of average trusted text came with it: a few characters prove little.
 PRIOR_CHARS = 50
+#: The limit is raised by this factor, as the model has seen the trusted texts that set it, but not the others.
+SLACK = 1.1
 
 _GRAMS = "chunk int, key long, lang string, gram string, times long"
 
@@ -143,7 +145,7 @@ def rate_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str =
     """``docs`` with ``perplexity`` and ``good``: whether it is below its language's limit.
 
     The limit is the ``quantile`` of the trusted texts of the language, where
-    ``PRIOR_CHARS`` characters of its median are added to each text. Texts
+    ``PRIOR_CHARS`` characters of its median are added to each text, times ``SLACK``. Texts
     without characters, and those of a language without trusted ones, are good:
     nothing speaks against them. Columns with these names are replaced.
     """
@@ -156,4 +158,4 @@ def rate_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str =
     weighed = (n * F.log("perplexity") + PRIOR_CHARS * F.log(usual)) / (n + PRIOR_CHARS)
     same = F.col(lang).eqNullSafe(F.col(of))
     limits = base.join(usuals, same).groupBy(of, usual).agg(F.percentile_approx(weighed, F.lit(quantile), F.lit(10_000)).alias(most))
-    return rated.join(limits, same, "left").withColumn("good", F.coalesce(weighed <= F.col(most), F.lit(True))).drop(of, usual, most)
+    return rated.join(limits, same, "left").withColumn("good", F.coalesce(weighed <= SLACK * F.col(most), F.lit(True))).drop(of, usual, most)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -176,12 +177,12 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     """
     marks = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("mark"))
     counts = {r.mark: r["count"] for r in marks.groupBy("mark").count().collect()}
-    short = docs.select(key, F.col(text).alias("body")).where(F.length("body") <= SAMPLE_CHARS)
-    picked = [
-        r
-        for mark in (0, 1)
-        for r in short.join(marks.where(F.col("mark") == mark), key).select("body", "mark").orderBy(F.xxhash64("body"), "body").limit(SAMPLE_ROWS).collect()
-    ]
+    short = docs.where(F.length(text) <= SAMPLE_CHARS).select(key)
+    keys = short.join(marks, key)
+    keys = reduce(DataFrame.union, (keys.where(F.col("mark") == mark).orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS) for mark in (0, 1)))
+    # Keys are chosen first, so that only the texts of the sample travel.
+    picked = docs.select(key, F.col(text).alias("body")).join(F.broadcast(keys), key).where(F.length("body") <= SAMPLE_CHARS)
+    picked = picked.dropDuplicates([key, "mark"]).orderBy(key, "mark").collect()
     return train([r.body for r in picked], [r.mark for r in picked], counts.get(1, 0) / max(1, sum(counts.values())))
 
 
