@@ -6,6 +6,8 @@ depend on partitioning; double is used only for the derived billions.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,19 +52,22 @@ def mean_of(total: Column, count: Column) -> Column:
 
 
 def percent_of(part: Column, whole: Column, scale: int = 4) -> Column:
-    """``part / whole * 100`` rounded half up in decimal, as a double; null when
-    ``whole`` is zero or null.
+    """``part / whole * 100`` rounded half up (away from zero), as a double; null
+    when ``whole`` is zero or null.
 
-    ``part`` is an amount and ``whole`` a sum of amounts; the narrow operand
-    types keep ten decimals in the quotient before the final rounding.
+    The last digit is decided from the exact remainder, so a quotient that lies
+    just below a half never rounds up.
     """
-    hundred = F.lit(100).cast("decimal(3,0)")
-    ratio = F.try_divide(part.try_cast(AMOUNT_TYPE) * hundred, whole.try_cast("decimal(30,4)"))
-    return F.round(ratio, scale).cast("double")
+    scaled = F.abs(part.cast("decimal(28,4)")) * F.lit(10 ** (scale + 2)).cast(f"decimal({scale + 3},0)")
+    size = F.when(whole != 0, F.abs(whole.cast(SUM_TYPE)))
+    rest = scaled % size
+    steps = F.round((scaled - rest) / size, 0) + F.when(rest >= size - rest, 1).otherwise(0)
+    return F.signum(part) * F.signum(whole) * steps.cast("double") / F.lit(float(10**scale))
 
 
 def exceeds_share(part: Column, whole: Column, share: float) -> Column:
     """Whether ``part / whole`` is strictly above ``share``, decided exactly in
     decimal arithmetic; null when ``whole`` is zero or null."""
-    bound = whole * F.lit(share).cast("decimal(12,10)")
-    return F.when(whole > 0, part > bound).when(whole < 0, part < bound)
+    bound = Fraction(str(share))
+    left, right = part * F.lit(bound.denominator), whole * F.lit(bound.numerator)
+    return F.when(whole > 0, left > right).when(whole < 0, left < right)

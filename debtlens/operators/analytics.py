@@ -237,11 +237,12 @@ def indicators_per_country(star: Star, config: PanelConfig = DEFAULT_CONFIG) ->
 def countries_above_average(star: Star, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """H rows strictly above the mean of all H rows."""
     h = headline_rows(star, config)
-    mean = h.agg(mean_of(F.sum("debt_value_usd"), F.count(F.lit(1))).alias("average_country_debt_usd"))
+    total, rows = F.sum("debt_value_usd"), F.count(F.lit(1))
+    mean = h.agg(total.alias("__total"), rows.alias("__rows"), mean_of(total, rows).alias("average_country_debt_usd"))
     named = with_country_name(h, star)
     return (
         named.crossJoin(F.broadcast(mean))
-        .filter(F.col("debt_value_usd").cast("double") > F.col("average_country_debt_usd"))
+        .filter(F.col("debt_value_usd") * F.col("__rows") > F.col("__total"))  # exact, unlike the mean
         .select(
             "country_name",
             F.col("debt_value_usd").alias("total_external_debt_usd"),
@@ -376,14 +377,15 @@ def cumulative_by_country(star: Star, config: PanelConfig = DEFAULT_CONFIG) -> D
 def indicators_above_average(star: Star, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Indicators whose year-Y mean is strictly above the mean of all year-Y rows."""
     rows = fact_of_year(star, config)
-    overall = rows.agg(mean_of(F.sum("debt_value_usd"), F.count(F.lit(1))).alias("overall_average_usd"))
+    total, count = F.sum("debt_value_usd"), F.count(F.lit(1))
+    overall = rows.agg(total.alias("__total"), count.alias("__rows"), mean_of(total, count).alias("overall_average_usd"))
     per_code = rows.groupBy("indicator_code").agg(
-        mean_of(F.sum("debt_value_usd"), F.count(F.lit(1))).alias("indicator_average_usd")
+        total.alias("__own_total"), count.alias("__own_rows"), mean_of(total, count).alias("indicator_average_usd")
     )
     return (
         with_indicator_name(per_code, star)
         .crossJoin(F.broadcast(overall))
-        .filter(F.col("indicator_average_usd") > F.col("overall_average_usd"))
+        .filter(F.col("__own_total") * F.col("__rows") > F.col("__total") * F.col("__own_rows"))
         .select("indicator_name", "indicator_average_usd", "overall_average_usd")
         .orderBy(F.desc("indicator_average_usd"), "indicator_name")
     )

@@ -158,15 +158,15 @@ def filter_options(filled: DataFrame, selection: Selection = Selection(), config
                    n: int = 5) -> DataFrame:
     """Selector choices as (facet, value, is_default) rows.
 
-    Years (as text; the selected year is the default when present, else the
+    Years (as text; the reporting year is the default when present, else the
     latest), 'All' plus each region and each measure type, and the region's
     headline country names with the trend chart's defaults flagged.
     """
     years = filled.select(F.col("year")).distinct()
     latest = years.agg(
-        F.max(F.when(F.col("year") == F.lit(selection.year), F.col("year"))).alias("__selected"),
+        F.max(F.when(F.col("year") == F.lit(config.main_year), F.col("year"))).alias("__usual"),
         F.max("year").alias("__latest"),
-    ).select(F.coalesce("__selected", "__latest").alias("__default"))
+    ).select(F.coalesce("__usual", "__latest").alias("__default"))
     year_rows = years.crossJoin(F.broadcast(latest)).select(
         F.lit("year").alias("facet"),
         F.col("year").cast("string").alias("value"),

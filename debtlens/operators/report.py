@@ -28,6 +28,7 @@ class Summaries(NamedTuple):
     global_trend: DataFrame
     headline: DataFrame
     profile: DataFrame | None = None
+    country_rows: DataFrame | None = None
 
 
 def from_panel(panel: DataFrame, config=DEFAULT_CONFIG, profile: DataFrame | None = None) -> Summaries:
@@ -38,9 +39,18 @@ def from_panel(panel: DataFrame, config=DEFAULT_CONFIG, profile: DataFrame | Non
         summaries.global_trend(panel, config),
         summaries.headline_summary(panel, config),
         profile,
+        summaries.country_rows(panel, config),
     )
 
 
+def _first_rows(s: Summaries, n: int) -> DataFrame:
+    """The n largest country rows; stored summaries hold ``TOP_ROWS`` of them at most."""
+    if s.country_rows is None and n > summaries.TOP_ROWS:
+        raise ValueError(f"The stored summary holds the {summaries.TOP_ROWS} largest rows, not {n}; start from the panel.")
+    rows = s.top_countries if s.country_rows is None else s.country_rows
+    return rows.orderBy(F.desc("debt_value_usd"), F.asc("country_name"), F.asc("country_code")).limit(n)
+
+
 def _total(s: Summaries) -> DataFrame:
     return s.headline.select(
         F.col("main_year").cast("int").alias("main_year"),
@@ -54,8 +64,7 @@ def _share(numerator, total):
 
 def top_n_concentration(s: Summaries, n: int = 10) -> DataFrame:
     """Percent of the headline total held by the first n top-country rows."""
-    ordered = s.top_countries.orderBy(F.desc("debt_value_usd"), F.asc("country_name"), F.asc("country_code"))
-    first = ordered.limit(n).agg(F.sum("value_billions_usd").alias("__top"), F.count(F.lit(1)).alias("__rows"))
+    first = _first_rows(s, n).agg(F.sum("value_billions_usd").alias("__top"), F.count(F.lit(1)).alias("__rows"))
     return _total(s).crossJoin(F.broadcast(first)).select(
         "main_year",
         F.lit(n).cast("long").alias("top_n"),
@@ -166,7 +175,7 @@ def key_metrics(s: Summaries) -> DataFrame:
 
 def ranked_country_table(s: Summaries, n: int = 10) -> DataFrame:
     """Positions 1..n of the top-country rows with region and money amount."""
-    first = s.top_countries.orderBy(F.desc("debt_value_usd"), F.asc("country_name"), F.asc("country_code")).limit(n)
+    first = _first_rows(s, n)
     order = Window.orderBy(F.desc("debt_value_usd"), F.asc("country_name"), F.asc("country_code"))
     # At most n rows reach this window.
     return first.select(

@@ -130,12 +130,21 @@ def approx_quality_profile(normalised: RawTables, config: PanelConfig = DEFAULT_
 # Summary tables ----------------------------------------------------------------
 
 
-def top_countries(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG, n: int = 20) -> DataFrame:
+#: Rows of the stored top-country table.
+TOP_ROWS = 20
+
+
+def country_rows(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All HP rows with the columns of the top-country table."""
+    return headline_panel_rows(panel, config).select(
+        "country_name", "country_code", "region", "income_group", "year", "debt_value_usd", "value_billions_usd"
+    )
+
+
+def top_countries(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG, n: int = TOP_ROWS) -> DataFrame:
     """The n largest HP rows (not aggregated); ties to the smaller name, then code."""
     return (
-        headline_panel_rows(panel, config)
-        .select("country_name", "country_code", "region", "income_group", "year", "debt_value_usd",
-                "value_billions_usd")
+        country_rows(panel, config)
         .orderBy(F.desc("debt_value_usd"), F.asc("country_name"), F.asc("country_code"))
         .limit(n)
     )

@@ -15,7 +15,7 @@ from debtlens.sources.processed import CSV_OPTIONS, profile_path, table_path
 
 log = logging.getLogger(__name__)
 
-DATABASE = "international_debt"
+DATABASE = "debt_panel"
 STAR_TABLES = ("countries", "indicators", "debt_data")
 
 
@@ -124,13 +124,15 @@ def publish_star(
             F.col("debt_value_usd").cast("decimal(24,4)"), F.col("value_billions_usd").cast("decimal(20,8)"),
         ),
     }
+    # With its path stated, a table is replaced even if another session's catalog made it.
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     for name in STAR_TABLES:
         writer = typed[name]
         if name == "debt_data":
             writer = writer.sortWithinPartitions("year", "indicator_code")
-            writer.write.mode("overwrite").format("parquet").partitionBy("year").saveAsTable(f"`{database}`.`{name}`")
+            writer.write.mode("overwrite").format("parquet").partitionBy("year").saveAsTable(f"`{database}`.`{name}`", path=f"{root}/{name}")
         else:
-            writer.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+            writer.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`", path=f"{root}/{name}")
 
     tables = {name: spark.table(f"`{database}`.`{name}`") for name in STAR_TABLES}
     report = integrity_report(Star(tables["countries"], tables["indicators"], tables["debt_data"]))
