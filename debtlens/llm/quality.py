@@ -78,18 +78,20 @@ def probabilities(grams: DataFrame, order: int) -> DataFrame:
     """``lang``, ``gram`` and its probability ``p`` after its own first characters.
 
     ``grams`` holds distinct n-grams of ``order`` characters and how often they
-    occur (``times``, 0 for those that are only asked about).
+    occur (``times``, 0 for those that are only asked about). Other columns stay.
     """
-    levels = [grams.select("lang", "gram", "times")]
+    others = [c for c in grams.columns if c not in ("lang", "gram", "times")]
+    levels = [grams]
     for size in range(order - 1, 0, -1):  # shorter ones count in how many different places they go on
         levels.append(levels[-1].groupBy("lang", F.substring("gram", 2, size).alias("gram")).agg(F.count_if(F.col("times") > 0).alias("times")))
     lower = levels[-1].groupBy("lang").agg((1 / F.count(F.lit(1))).alias("rest_p")).withColumn("rest", F.lit(""))
     for size, level in enumerate(reversed(levels), 1):
         taken = F.element_at("discount", (F.least("times", F.lit(3)) + 1).cast("int"))
-        own = level.join(_discount(level), "lang").select("lang", "gram", "times", taken.alias("taken"), F.substring("gram", 1, size - 1).alias("before"), F.substring("gram", 2, size - 1).alias("rest"))
+        more = others if size == order else []
+        own = level.join(_discount(level), "lang").select("lang", "gram", "times", *more, taken.alias("taken"), F.substring("gram", 1, size - 1).alias("before"), F.substring("gram", 2, size - 1).alias("rest"))
         before = own.groupBy("lang", "before").agg(F.sum("times").alias("total"), F.sum("taken").alias("left"))
         p = F.when(F.col("total") == 0, F.col("rest_p")).otherwise((F.col("times") - F.col("taken") + F.col("left") * F.col("rest_p")) / F.col("total"))
-        full = own.join(before, ["lang", "before"]).join(lower, ["lang", "rest"]).select("lang", "gram", p.alias("p"))
+        full = own.join(before, ["lang", "before"]).join(lower, ["lang", "rest"]).select("lang", "gram", *more, p.alias("p"))
         lower = full.withColumnsRenamed({"gram": "rest", "p": "rest_p"})
     return full
 
@@ -136,7 +138,7 @@ def with_perplexity(docs: DataFrame, trusted: str, text: str = "text", lang: str
     asked = saved(by_chunk.applyInArrow(ask, _GRAMS), "grams")
     known = asked.groupBy("key").agg(F.first("lang").alias("lang"), F.first("gram").alias("gram"), F.sum("times").alias("times"))
     known = saved(known, "counts")
-    log_p = known.join(probabilities(known, order), ["lang", "gram"]).select("key", F.log("p").cast("float").alias("log_p"))
+    log_p = probabilities(known, order).select("key", F.log("p").cast("float").alias("log_p"))
     answers = asked.select("chunk", "key").join(log_p, "key")
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(rate, T.StructType([*docs.schema.fields, T.StructField(out, T.DoubleType())]))
 
