@@ -3,13 +3,14 @@
 Every text becomes the set of its distinct word shingles. Texts with equal sets
 form one class, and only classes are compared. Classes that agree in a band of
 MinHash samples are candidates; their odd sketches (parity bitmaps of the same
-samples) rule out those that are clearly less alike, and the rest are confirmed
-on their full sets.
-
-Inside a large bucket, all classes are first compared with one centre, which
-joins a large group of copies in a few comparisons per class. Only pairs whose
-ends are still in different groups are then compared one by one, so no link
-between groups is missed and no group is expanded into all its pairs.
+samples) rule out those that are clearly less alike, parity bitmaps of the sets
+themselves those that surely are, and the rest are confirmed on their full sets.
+
+Inside a large bucket, all classes are first compared with one centre: the class
+that shares most buckets with others, such as the original of many edited
+copies. This joins a large group in a few comparisons per class. Only pairs
+whose ends are still in different groups are then compared one by one, so no
+link between groups is missed and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -27,14 +28,12 @@ from debtlens.llm.words import WORD_BASE, mixed, slices, span_hashes, text_bytes
 
 #: MinHash samples, in bands of ROWS. At a similarity of 0.75, a pair shares no band once in 200,000.
 BANDS, ROWS = 32, 4
-#: Bits of an odd sketch, kept as 64-bit words.
-SKETCH_BITS = 256
+#: Bits of an odd sketch and of the parity bitmap of a set, kept as 64-bit words.
+SKETCH_BITS, SET_BITS = 256, 1024
 #: Candidates whose estimated similarity lies this much below the threshold are dropped: over four standard errors.
 MARGIN = 0.2
 #: Buckets up to this size are compared pair by pair at once.
 SMALL_BUCKET = 6
-#: Centres tried in each larger bucket, at most, before what is still apart is compared pair by pair.
-CENTRES = 4
 
 _UPPER_TO_LOWER = np.arange(256, dtype=np.uint8)
 _UPPER_TO_LOWER[65:91] += 32
@@ -62,19 +61,24 @@ _FACTORS = _rng.integers(0, 2**31, BANDS * ROWS, np.uint32)[:, None] * np.uint32
 _MASKS = _rng.integers(0, 2**32, BANDS * ROWS, np.uint32)[:, None]
 
 
-def described(shingles: np.ndarray) -> tuple[int, int, list[int], list[int]]:
-    """Size, class key, band keys and odd sketch of a set."""
+def _parities(places: np.ndarray, size: int) -> list[int]:
+    """The bitmap, as 64-bit words, of the places that occur an odd number of times."""
+    bits = np.bincount((places % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+
+
+def described(shingles: np.ndarray) -> tuple[int, int, list[int], list[int], list[int]]:
+    """Size, class key, band keys, odd sketch and own parity bitmap of a set."""
     if not len(shingles):
-        return 0, 0, [], []
+        return 0, 0, [], [], []
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     samples = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(low), 2048):
         np.minimum(samples, ((low[None, i : i + 2048] ^ _MASKS) * _FACTORS).min(1), out=samples)
     places = samples.astype(np.uint64) | np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(32)
     bands = np.add.reduce(mixed(places).reshape(BANDS, ROWS) * np.array([1, 3, 5, 7], np.uint64), 1)
-    bits = np.bincount((mixed(places) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
     key = mixed(np.array([mixed(shingles).sum(dtype=np.uint64) ^ np.uint64(len(shingles))]))
-    return len(shingles), int(key.view(np.int64)[0]), bands.view(np.int64).tolist(), np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+    return len(shingles), int(key.view(np.int64)[0]), bands.view(np.int64).tolist(), _parities(mixed(places), SKETCH_BITS), _parities(shingles, SET_BITS)
 
 
 def similarity(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
@@ -83,13 +87,23 @@ def similarity(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
     return common, len(left) + len(right) - common
 
 
-def estimated(left: str, right: str) -> Column:
+def _odd(left: Column, right: Column, bits: int) -> Column:
+    """In how many bits two bitmaps differ."""
+    return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(bits // 64)), F.lit(0))
+
+
+def estimated(left: Column, right: Column) -> Column:
     """The similarity that the odd sketches of two sets suggest."""
-    odd = sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    inside = F.greatest(1 - 2 * odd / SKETCH_BITS, F.lit(1e-3))
+    inside = F.greatest(1 - 2 * _odd(left, right, SKETCH_BITS) / SKETCH_BITS, F.lit(1e-3))
     return 1 + F.log(inside) * (SKETCH_BITS / (4 * BANDS * ROWS))
 
 
+def possible(left: Column, right: Column, percent: int) -> Column:
+    """False only for sets that surely are less alike: each bit that differs stands for a shingle that one of them lacks."""
+    sizes = left["size"] + right["size"]
+    return (100 + percent) * _odd(left["parity"], right["parity"], SET_BITS) <= (100 - percent) * sizes
+
+
 def _closer(links: DataFrame) -> DataFrame:
     """The links ``a > b`` after joining each node's larger, then its smaller neighbours to its least one."""
     both = links.union(links.select("b", "a"))
@@ -133,53 +147,42 @@ def confirmed(pairs: DataFrame, full: DataFrame, words: int, percent: int) -> Da
 
 
 def _pairs(grouped: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Classes of ``grouped`` and ``others`` in one bucket that are apart, and alike by their sketches."""
+    """Classes of ``grouped`` and ``others`` in one bucket that are apart, and may be alike by their sketches."""
     apart = F.col("root") < F.col("top") if others is grouped else F.col("root") != F.col("top")
-    own, other = grouped.alias("own"), others.select("band", F.col("r").alias("d"), F.col("root").alias("top"), F.col("sketch").alias("other")).hint("merge")  # stored, it looks far smaller than it is
-    near = estimated("sketch", "other") >= percent / 100 - MARGIN
-    found = own.join(other, (F.col("own.band") == other["band"]) & apart & near)
+    other = others.select(F.col("band").alias("bucket"), F.col("r").alias("d"), F.col("root").alias("top"), F.col("about").alias("other")).hint("merge")  # stored, it looks far smaller than it is
+    own, theirs = F.col("about"), F.col("other")
+    near = possible(own, theirs, percent) & (estimated(own["sketch"], theirs["sketch"]) >= percent / 100 - MARGIN)
+    found = grouped.join(other, (F.col("band") == F.col("bucket")) & apart & near)
     return found.select(F.greatest("r", "d").alias("a"), F.least("r", "d").alias("b"))
 
 
-def _with_centre(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each class with one centre of its bucket, another one each turn."""
-    centre = F.min_by(F.struct("r", "root", "sketch"), F.xxhash64("r", F.lit(turn)))
-    return _pairs(grouped, grouped.groupBy("band").agg(centre.alias("centre")).select("band", "centre.*"), percent)
-
-
 def _links(members: DataFrame, full: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links that join all linked classes; ``members`` has the buckets ``band`` of each class ``r``, with their sizes ``n``."""
+    """Confirmed links that join all linked classes.
+
+    ``members`` has the buckets ``band`` of each class ``r`` with their sizes
+    ``n``, how many classes it meets in all of them (``met``), and its sketches.
+    """
 
     def checked(pairs: DataFrame) -> DataFrame:
         return saved(confirmed(pairs.distinct(), full, words, percent), "confirmed")
 
     apart = members.withColumn("root", F.col("r"))
     small, large = apart.where(F.col("n") <= SMALL_BUCKET), apart.where(F.col("n") > SMALL_BUCKET)
-    links = checked(_pairs(small, small, percent).union(_with_centre(large, 0, percent)))
-    for turn in range(1, CENTRES + 1):
-        links = _closer(links)
-        roots = links.groupBy("a").agg(F.min("b").alias("near"))  # in the same group, if not yet its root
-        grouped = saved(large.drop("root").join(roots, F.col("r") == F.col("a"), "left").select("r", "band", "sketch", F.coalesce("near", "r").alias("root")), "grouped")
-        sizes = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-        pairs, entries = sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("same")) / 2, F.sum("n")).first()
-        if not pairs:
-            break
-        last = turn == CENTRES or pairs <= entries
-        links = links.union(checked(_pairs(grouped, grouped, percent) if last else _with_centre(grouped, turn, percent)))
-        if last:
-            break
-    return links
+    centres = large.groupBy("band").agg(F.max_by(F.struct("r", "root", "about"), F.struct("met", "r")).alias("centre")).select("band", "centre.*")
+    groups = components(checked(_pairs(small, small, percent).union(_pairs(large, centres, percent))))
+    grouped = large.drop("root").join(groups, F.col("r") == F.col("node"), "left").withColumn("root", F.coalesce("root", "r"))
+    return groups.toDF("a", "b").union(checked(_pairs(grouped, grouped, percent)))
 
 
 def _grouped(docs: DataFrame, text: str, words: int, percent: int) -> tuple[DataFrame, DataFrame, str, str, str]:
     """The stored documents and their rows without texts, with the names of the columns for row number, set size and group."""
-    row, size, own, bands, sketch = fresh(docs, "row", "n_shingles", "own", "bands", "sketch")
-    fields = [T.StructField(size, T.LongType()), T.StructField(own, T.LongType()), T.StructField(bands, T.ArrayType(T.LongType())), T.StructField(sketch, T.ArrayType(T.LongType()))]
+    row, size, own, bands, sketch, parity = fresh(docs, "row", "n_shingles", "own", "bands", "sketch", "parity")
+    fields = [T.StructField(c, T.LongType()) for c in (size, own)] + [T.StructField(c, T.ArrayType(T.LongType())) for c in (bands, sketch, parity)]
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [described(s) for part in slices(batch.column(text), 2_000_000) for s in shingle_sets(part, words)]
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+            columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
             for field, values in zip(fields, columns, strict=True):
                 kind = pa.int64() if isinstance(field.dataType, T.LongType) else pa.list_(pa.int64())
                 batch = batch.append_column(field.name, pa.array(values, kind))
@@ -190,11 +193,13 @@ def _grouped(docs: DataFrame, text: str, words: int, percent: int) -> tuple[Data
     classes = full.groupBy(own).agg(F.min(row).alias("first"))
     firsts = full.select(F.col(row).alias("r"), F.explode(bands).alias("band")).join(classes.select(F.col("first").alias("r")), "r", "left_semi")
     shared = firsts.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = saved(firsts.join(shared, "band").join(full.select(F.col(row).alias("r"), F.col(sketch).alias("sketch")), "r"), "members")
+    buckets = firsts.join(shared, "band").groupBy("r").agg(F.sum("n").alias("met"), F.collect_list(F.struct("band", "n")).alias("buckets"))  # at most BANDS each
+    about = F.struct(F.col(size).alias("size"), F.col(sketch).alias("sketch"), F.col(parity).alias("parity"))
+    members = saved(buckets.join(full.select(F.col(row).alias("r"), about.alias("about")), "r").select("r", "met", "about", F.inline("buckets")), "members")
     groups = components(_links(members, full.select(F.col(row).alias("r"), F.col(text).alias("body")), words, percent))
 
     # The class of a row is named by its first row, and its group by the least of these.
-    rows = table.drop(text, bands, sketch)
+    rows = table.drop(text, bands, sketch, parity)
     which, first, node, top = fresh(rows, "which", "first", "node", "top")
     roots = classes.toDF(which, first).join(groups.toDF(node, top), F.col(first) == F.col(node), "left")
     rows = rows.join(roots.select(which, F.coalesce(top, first).alias(top)), F.col(own) == F.col(which), "left")
