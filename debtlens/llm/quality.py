@@ -97,14 +97,15 @@ def probabilities(grams: DataFrame, order: int) -> DataFrame:
 
 
 def with_perplexity(docs: DataFrame, trusted: str, text: str = "text", lang: str = "lang", order: int = 4, out: str = "perplexity") -> DataFrame:
-    """``docs`` with the perplexity per character of each whole text under the model of its language.
+    """One row per row of ``docs``: its columns but the text, with ``n_chars`` and the perplexity per character.
 
+    Each whole text is judged by the model of its language.
     The model learns from all rows whose boolean column ``trusted`` is true.
     Null and empty texts have no characters and get null. A null language is
     one of its own; one without trusted texts finds all characters equally
-    likely. A column named ``out`` is replaced.
+    likely. Columns named ``out`` and ``n_chars`` are replaced.
     """
-    docs = docs.drop(out)
+    docs = docs.drop(out, "n_chars")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunk, = fresh(docs, "chunk")
     # Both steps below read this one exchange.
@@ -127,24 +128,28 @@ def with_perplexity(docs: DataFrame, trusted: str, text: str = "text", lang: str
         keys = answers.column("key").to_numpy()
         ranked = np.argsort(keys)
         keys, logs = keys[ranked], answers.column("log_p").to_numpy()[ranked]
-        rates = [np.zeros(0)]
+        rates, counts = [np.zeros(0)], [np.zeros(0, np.int64)]
         for texts, langs, _ in parts(table):
             _, _, key, owner = _grams(texts, langs, order)
             total = np.bincount(owner, logs[np.searchsorted(keys, key)] if len(key) else None, len(texts))
             count = np.bincount(owner, minlength=len(texts))
+            counts.append(count)
             rates.append(np.where(count > 0, np.exp(-total / np.maximum(count, 1)), np.nan))
-        return table.drop_columns([chunk]).append_column(out, pa.array(np.concatenate(rates), from_pandas=True))
+        table = table.drop_columns([chunk, text]).append_column("n_chars", pa.array(np.concatenate(counts)))
+        return table.append_column(out, pa.array(np.concatenate(rates), from_pandas=True))
 
     asked = saved(by_chunk.applyInArrow(ask, _GRAMS), "grams")
     known = asked.groupBy("key").agg(F.first("lang").alias("lang"), F.first("gram").alias("gram"), F.sum("times").alias("times"))
     known = saved(known, "counts")
     log_p = probabilities(known, order).select("key", F.log("p").cast("float").alias("log_p"))
     answers = asked.select("chunk", "key").join(log_p, "key")
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(rate, T.StructType([*docs.schema.fields, T.StructField(out, T.DoubleType())]))
+    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(rate, T.StructType([*docs.drop(text).schema.fields, T.StructField("n_chars", T.LongType()), T.StructField(out, T.DoubleType())]))
 
 
 def rate_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str = "lang", quantile: float = 0.99, **options: object) -> DataFrame:
-    """``docs`` with ``perplexity`` and ``good``: whether it is below its language's limit.
+    """One row per row of ``docs``: its columns but the text, with ``n_chars``, ``perplexity`` and ``good``.
+
+    ``good`` tells whether the perplexity is below the language's limit.
 
     The limit is the ``quantile`` of the trusted texts of the language, where
     ``PRIOR_CHARS`` characters of its median are added to each text, times ``SLACK``. Texts
@@ -156,7 +161,7 @@ def rate_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str =
     of, usual, most = fresh(rated, "of", "usual", "most")
     base = rated.where(F.col(trusted))
     usuals = base.groupBy(F.col(lang).alias(of)).agg(F.percentile_approx("perplexity", F.lit(0.5), F.lit(10_000)).alias(usual))
-    n = F.char_length(text)
+    n = F.col("n_chars")
     weighed = (n * F.log("perplexity") + PRIOR_CHARS * F.log(usual)) / (n + PRIOR_CHARS)
     same = F.col(lang).eqNullSafe(F.col(of))
     limits = base.join(usuals, same).groupBy(of, usual).agg(F.percentile_approx(weighed, F.lit(quantile), F.lit(10_000)).alias(most))
