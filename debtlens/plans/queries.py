@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
-from debtlens.operators import analytics, clean, dashboard, integrity, report, star, summaries
+from debtlens.operators import analytics, clean, dashboard, integrity, records, report, star, summaries
 from debtlens.plans import jobs
 from debtlens.plans.workspace import Workspace
 from debtlens.session import new_run_dir, shared_dir
@@ -46,6 +46,18 @@ def series_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.series_classification(ws.inputs, ws.config, normalised=True)
 
 
+def counterpart_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each country owes to each creditor area in the reporting year."""
+    ws = workspace(spark, source_dir, single_branch=True)
+    return records.counterpart_breakdown(ws.inputs, ws.config)
+
+
+def double_counted_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The country, series and year records that totals count repeatedly."""
+    ws = workspace(spark, source_dir, single_branch=True)
+    return records.double_counted_records(ws.inputs, ws.config)
+
+
 def dim_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return workspace(spark, source_dir).star_rows.countries
 
