@@ -100,7 +100,8 @@ def test_repeats_match_brute_force(docs, corpus):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_match_brute_force(docs, corpus):
+def near_groups(corpus):
+    """How often each document, set size and smallest linked key occur, and the number of groups, by comparing all pairs."""
     sets = []
     for _, text, *_ in corpus:
         own = re.findall(SPACES, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -121,12 +122,33 @@ def test_near_duplicates_match_brute_force(docs, corpus):
         groups.setdefault(top(i), []).append(doc)
     least = {g: min((d for d in ids if d is not None), default=None) for g, ids in groups.items()}
     expected = Counter((doc, len(sets[i]), least[top(i)]) for i, (doc, *_) in enumerate(corpus))
+    return expected, len(groups)
+
+
+def test_near_duplicates_match_brute_force(docs, corpus):
+    expected, groups = near_groups(corpus)
     assert Counter(map(tuple, near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect())) == expected
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.count() == len(groups)
+    assert kept.columns == docs.columns and kept.count() == groups
     assert near_duplicates(docs.limit(0)).count() == drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_of_a_large_group_beyond_its_centre(spark):
+    """Edited copies, many of them too far from the original but some linked with each other."""
+    rng = random.Random(3)
+    base = words(rng, 150)
+    rows = [(0, " ".join(base))]
+    for i in range(1, 120):
+        own = list(base if i % 4 else rows[rng.randrange(i)][1].split())
+        for _ in range(rng.randrange(1, 9)):
+            own[rng.randrange(150)] = f"edit{rng.randrange(10**6)}"
+        rows.append((i, " ".join(own)))
+    expected, groups = near_groups(rows)
+    assert 5 < groups < 100
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "component_id")
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.3, (300, 20)).round(2)
