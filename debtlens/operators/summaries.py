@@ -150,14 +150,19 @@ def top_countries(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG, n: int
     )
 
 
-def indicator_totals(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Year-Y sum per (series_code, series_name, measure_type), largest first."""
+def _indicator_sums(panel: DataFrame, config: PanelConfig) -> DataFrame:
+    """Year-Y sum per (series_code, series_name, measure_type), in no order."""
     grouped = (
         panel.filter(F.col("year") == F.lit(config.main_year))
         .groupBy("series_code", "series_name", "measure_type")
         .agg(as_sum(F.sum("debt_value_usd")).alias("debt_value_usd"))
     )
-    return _with_billions(grouped).orderBy(F.desc("debt_value_usd"), F.asc("series_code"))
+    return _with_billions(grouped)
+
+
+def indicator_totals(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Year-Y sum per (series_code, series_name, measure_type), largest first."""
+    return _indicator_sums(panel, config).orderBy(F.desc("debt_value_usd"), F.asc("series_code"))
 
 
 def region_totals(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -234,7 +239,7 @@ def headline_summary(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG) ->
         F.min_by(named, F.struct((-v).alias("neg"), F.col("country_name"), F.col("country_code"))).alias("__top"),
         F.max_by(named, F.struct((-v).alias("neg"), F.col("country_name"), F.col("country_code"))).alias("__low"),
     )
-    totals = indicator_totals(panel, config)
+    totals = _indicator_sums(panel, config)
     top_indicator = totals.agg(
         F.min_by(
             F.struct(F.col("series_name").alias("name"), F.col("value_billions_usd").alias("billions")),
