@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that a tenth of their source repeats."""
+    """All documents, without the lines that over a fiftieth of their source repeats."""
     kept = drop_boilerplate(docs, "source").drop("n_lines", "n_dropped")
     return kept.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.char_length("text").cast("long"))).select(docs.columns)
 

@@ -102,7 +102,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The text lines of every web page without those that a tenth of the site's pages repeat."""
+    """The text lines of every web page without those that over a fiftieth of the site's pages repeat."""
     pages = _table(spark, source_dir, "pages")
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     return drop_boilerplate(pages.select("page_id", host.alias("host"), html_lines(F.col("html")).alias("text")), "host")

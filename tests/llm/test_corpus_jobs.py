@@ -179,6 +179,14 @@ def test_lines_match_brute_force(spark):
     assert drop_boilerplate(table.limit(0), "host").count() == 0
 
 
+def test_lines_on_a_few_percent_of_a_large_site_go_and_copied_texts_stay(spark):
+    clean = [f"own {i}\nmore {i}\n{'shared by chance' if i % 250 == 0 else 'third'} {i % 250 and i}" for i in range(1000)]
+    texts = [f"{text}\nsubscribe now" if i % 25 == 0 else text for i, text in enumerate(clean)]  # on 4% of the pages
+    copied = ["a whole text\nin two lines"] * 100 + [f"menu {i}\na whole text\nin two lines" for i in range(100)]
+    table = spark.createDataFrame([(i, "a.example", text) for i, text in enumerate(texts + copied)], "page long, host string, text string")
+    assert [r.text for r in drop_boilerplate(table, "host").orderBy("page").collect()] == clean + copied
+
+
 def test_shards_hold_every_row_once_in_exact_sizes(docs, corpus):
     placed = shuffle_into_shards(docs, shards=8).collect()
     assert Counter((r.doc_id, r.text) for r in placed) == Counter((d, t) for d, t, *_ in corpus)
