@@ -30,8 +30,8 @@ from debtlens.llm.words import WORD_BASE, mixed, slices, span_hashes, text_bytes
 BANDS, ROWS = 32, 4
 #: Bits of an odd sketch and of the parity bitmap of a set, kept as 64-bit words.
 SKETCH_BITS, SET_BITS = 256, 1024
-#: Candidates whose estimated similarity lies this much below the threshold are dropped: over four standard errors.
-MARGIN = 0.2
+#: Candidates whose estimated similarity lies this much below the threshold are dropped. Fewer than one true link in 100,000 is.
+MARGIN = 0.3
 #: Buckets up to this size are compared pair by pair at once.
 SMALL_BUCKET = 6
 

@@ -149,6 +149,15 @@ def test_links_of_a_large_group_beyond_its_centre(spark):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_links_whose_sketches_suggest_far_less_are_kept(spark):
+    texts = []
+    for i in (1187, 2080):  # pairs at a similarity of 0.75 whose odd sketches suggest under 0.55
+        own = [f"w{i}n{j}" for j in range(40)]
+        texts += [" ".join(own[:35]), " ".join(own[5:])]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.3, (300, 20)).round(2)
