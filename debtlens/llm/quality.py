@@ -165,4 +165,4 @@ def rate_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str =
     weighed = (n * F.log("perplexity") + PRIOR_CHARS * F.log(usual)) / (n + PRIOR_CHARS)
     same = F.col(lang).eqNullSafe(F.col(of))
     limits = base.join(usuals, same).groupBy(of, usual).agg(F.percentile_approx(weighed, F.lit(quantile), F.lit(10_000)).alias(most))
-    return rated.join(limits, same, "left").withColumn("good", F.coalesce(weighed <= SLACK * F.col(most), F.lit(True))).drop(of, usual, most)
+    return rated.join(limits, same, "left").withColumn("good", F.coalesce(weighed <= F.col(most) + float(np.log(SLACK)), F.lit(True))).drop(of, usual, most)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from debtlens.llm.decontaminate import drop_contaminated, find_contamination
 from debtlens.llm.lines import drop_boilerplate
 from debtlens.llm.near import drop_near_duplicates, near_duplicates
-from debtlens.llm.quality import probabilities, rate_quality
+from debtlens.llm.quality import PRIOR_CHARS, SLACK, probabilities, rate_quality
 from debtlens.llm.repeats import remove_repeats
 from debtlens.llm.shards import shuffle_into_shards
 from debtlens.llm.topk import top_k
@@ -245,3 +245,16 @@ def test_quality_model_is_a_distribution_and_tells_noise(spark):
     assert np.mean([r.good for r in rated if 200 <= r.chunk < 300]) > 0.9
     assert all(r.good for r in rated if r.chunk >= 400)
     assert rate_quality(table.limit(0), "trusted").count() == 0
+
+
+def test_quality_limit_is_raised_by_a_factor_of_the_perplexity(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(words(rng, 40)), "en", i < 200) for i in range(500)]
+    rows = [(i, "".join(rng.choice("XYZ#!%") if rng.random() < (i - 200) / 3000 else x for x in text), *rest) for i, text, *rest in rows]
+    rated = rate_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean"), "trusted").collect()
+    usual = np.log(np.median([r.perplexity for r in rated if r.trusted]))
+    weighed = {r.doc_id: (r.n_chars * np.log(r.perplexity) + PRIOR_CHARS * usual) / (r.n_chars + PRIOR_CHARS) for r in rated}
+    most = max(weighed[r.doc_id] for r in rated if r.trusted)
+    above = [r.good for r in rated if weighed[r.doc_id] > most + np.log(SLACK) + 0.001]
+    assert above and not any(above)
+    assert any(r.good for r in rated if not r.trusted)
