@@ -128,13 +128,15 @@ def run_analytical_suite(model: star.Star, config: PanelConfig = DEFAULT_CONFIG)
     return results
 
 
-def suite_summary(results: dict[str, DataFrame]) -> DataFrame:
-    """(position, query, rows): one row per query with its result size."""
+def suite_answers(results: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all queries in one long table: (position, query, answer).
+
+    ``answer`` is the row as a JSON object with all its columns, nulls too.
+    """
     out = None
     for position, (name, df) in enumerate(results.items(), start=1):
-        part = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-            F.lit(position).alias("position"), F.lit(name).alias("query"), "rows"
-        )
+        answer = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        part = df.select(F.lit(position).alias("position"), F.lit(name).alias("query"), answer.alias("answer"))
         out = part if out is None else out.unionByName(part)
     return out
 

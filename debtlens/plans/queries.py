@@ -385,11 +385,11 @@ def publish_star(spark, source_dir):
 
 def analytical_sql_suite(spark, source_dir):
     """Publish the star, then run the thirty analytical queries over the
-    published tables; (position, query, rows) per query."""
+    published tables; (position, query, answer) per row of their results."""
     ws = workspace(spark, source_dir, numbered=True)
     jobs.publish(ws, location=sinks.default_location(shared_dir(spark)))
     results = jobs.run_analytical_suite(jobs.published_star(spark), ws.config)
-    return jobs.suite_summary(results)
+    return jobs.suite_answers(results)
 
 
 def report_run(spark, source_dir):

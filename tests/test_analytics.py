@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from debtlens.config import HEADLINE_CODE, PanelConfig
 from debtlens.operators import analytics as A
 from debtlens.operators.star import Star
+from debtlens.plans import jobs
 
 CONFIG = PanelConfig(main_year=2022)
 H = HEADLINE_CODE
@@ -132,3 +134,16 @@ def test_view_is_published_and_read_back(spark, ranks_star):
     rows = A.top_countries_view(ranks_star, CONFIG, n=2).collect()
     assert [r.country_name for r in rows] == ["Aland", "Borduria"]
     assert spark.catalog.tableExists("v_top_2_countries_external_debt_2022")
+
+
+def test_suite_returns_the_rows_of_every_query(ranks_star):
+    results = jobs.run_analytical_suite(ranks_star)
+    answers = jobs.suite_answers(results).collect()
+    for name in ("country_count", "highest_countries", "rank_countries", "dominant_indicator"):
+        found = [json.loads(r.answer) for r in answers if r.query == name]
+        rows = [r.asDict() for r in results[name].collect()]
+        assert found and sorted(map(_plain, found)) == sorted(map(_plain, rows))
+
+
+def _plain(row: dict) -> str:
+    return str([(k, float(v) if isinstance(v, (int, float, Decimal)) else v) for k, v in row.items()])
