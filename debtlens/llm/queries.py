@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtlens.llm.codes import compress
 from debtlens.llm.decontaminate import find_contamination
+from debtlens.llm.filters import audit_filters
 from debtlens.llm.lines import drop_boilerplate, html_lines
 from debtlens.llm.near import near_duplicates
+from debtlens.llm.packing import pack_documents
 from debtlens.llm.pieces import decode, encode
 from debtlens.llm.quality import rate_quality
 from debtlens.llm.repeats import remove_repeats
@@ -106,3 +110,25 @@ def page_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _table(spark, source_dir, "pages")
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     return drop_boilerplate(pages.select("page_id", host.alias("host"), html_lines(F.col("html")).alias("text")), "host")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of every document lies when all are packed into sequences of 1,024 tokens."""
+    with open(tokenizer_file or _tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    pieces = pack_documents(_table(spark, source_dir, "documents"), tokenizer, end=0)
+    return pieces.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector as sixteen codebook entries, with its error and that of all vectors of its label."""
+    coded, books = compress(_table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label"))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    rows = coded.join(totals, F.col("label").eqNullSafe(F.col("of")))
+    return rows.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove from each language at every step of all orders in which they could run."""
+    return audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))

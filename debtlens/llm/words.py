@@ -134,3 +134,16 @@ def slices(texts: pa.Array, most_bytes: int) -> list[pa.Array]:
             begin, held = i, 0
         held += n
     return [*out, texts.slice(begin)] if len(texts) > begin else out
+
+
+def cut_at_spaces(text: bytes, most_bytes: int) -> list[bytes]:
+    """The text in parts of about ``most_bytes``, each but the last cut after a white-space byte; longer only within one word."""
+    data, out, begin = np.frombuffer(text, np.uint8), [], 0
+    space = np.flatnonzero(np.isin(data, list(SPACES))) + 1
+    while len(text) - begin > most_bytes:
+        later = space[np.searchsorted(space, begin + most_bytes) :]
+        if not len(later):
+            break
+        out.append(text[begin : later[0]])
+        begin = int(later[0])
+    return [*out, text[begin:]]
