@@ -1,4 +1,4 @@
-"""Drop boilerplate lines: those that many pages of one site repeat beside different texts."""
+"""Drop boilerplate lines: those that many different pages of one site repeat."""
 
 from __future__ import annotations
 
@@ -28,12 +28,12 @@ def drop_boilerplate(docs: DataFrame, site: str, text: str = "text", ratio: floa
     """``docs`` with the lines removed that over ``ratio`` of their site's pages hold.
 
     A line counts once per page, without the spaces around it, and has to be on
-    ``least_pages`` pages at least. Pages where the longest other line is the
-    same count as one: they are copies of a text, which is no boilerplate and
-    would be lost with all its copies. Blank lines stay. Null texts stay null and
-    count as pages without lines; rows with a null site form one site. A page
-    that loses all lines keeps an empty text. Adds ``n_lines`` and
-    ``n_dropped`` (replaced if there).
+    ``least_pages`` pages at least. Pages of a site with the same text count as
+    one, so the lines of a text that is copied whole are not taken for
+    boilerplate and lost with all its copies. Blank lines stay. Null texts stay
+    null and count as one page without lines; rows with a null site form one
+    site. A page that loses all lines keeps an empty text. Very long texts are
+    handled whole. Adds ``n_lines`` and ``n_dropped`` (replaced if there).
 
     Lines are counted per site and line, with partial sums, so a site with most
     of all pages is spread over all tasks. At most ``lines per page / ratio``
@@ -41,12 +41,11 @@ def drop_boilerplate(docs: DataFrame, site: str, text: str = "text", ratio: floa
     """
     docs = docs.drop("n_lines", "n_dropped")
     host, frequent, page_lines = fresh(docs, "host", "frequent", "page_lines")
-    pages = docs.groupBy(F.col(site).alias(host)).agg(F.count(F.lit(1)).alias("pages"))
-    sized = F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.struct(F.length(F.trim(x)).alias("size"), _digest(x).alias("line")))
-    longest_first = docs.select(F.col(site).alias("site"), F.sort_array(F.array_distinct(sized), False).alias("lines"))
-    each = longest_first.select("site", F.get("lines", F.lit(0))["line"].alias("first"), F.get("lines", F.lit(1))["line"].alias("second"), F.explode("lines").alias("own"))
-    beside = F.when(F.col("own.line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    seen = each.select("site", "own.line", beside.alias("beside")).distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("times"))
+    page = F.coalesce(F.unhex(F.md5(text)), F.lit(b"")).alias("page")
+    pages = docs.groupBy(F.col(site).alias(host)).agg(F.count_distinct(page).alias("pages"))
+    own = F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _digest)
+    each = docs.select(F.col(site).alias("site"), page, F.explode(F.array_distinct(own)).alias("line"))
+    seen = each.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("times"))
     common = seen.where(F.col("times") >= least_pages).join(pages, F.col("site").eqNullSafe(F.col(host)))
     common = saved(common.where(F.col("times") > ratio * F.col("pages")).select(host, "line"), "boilerplate")
     by_site = common.groupBy(host).agg(F.collect_list("line").alias(frequent))

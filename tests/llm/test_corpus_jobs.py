@@ -175,23 +175,32 @@ def test_top_k_matches_brute_force(spark):
 
 def test_lines_match_brute_force(spark):
     rng = random.Random(2)
-    rows = [(i, ["a.example", "b.example", None][i % 3], "\n".join(rng.sample([" menu", "menu", "", "legal", *(f"line {i} {j}" for j in range(5))], 6))) for i in range(90)]
-    rows += [(90, "a.example", None), (91, "a.example", ""), (92, "rare.example", "menu")]
-    pages = Counter(site for _, site, _ in rows)
-    seen = Counter((site, line) for _, site, text in rows for line in {x.strip(" ") for x in (text or "").split("\n")} - {""})
+    common = [" menu", "menu", "", "legal", "a notice that is longer than any story on the pages of this site", *(f"rare {i}" for i in range(60))]
+    rows = [(i, ["a.example", "b.example", None][i % 3], "\n".join([*rng.sample(common, 12), f"story {i}"])) for i in range(900)]
+    rows += [(900, "a.example", None), (901, "a.example", ""), (902, "rare.example", "menu"), (903, "a.example", None)] + [(910 + i, "b.example", "copied\nwhole\nmenu") for i in range(300)]
+    texts = {(site, text) for _, site, text in rows}
+    pages = Counter(site for site, _ in texts)
+    seen = Counter((site, line) for site, text in texts for line in {x.strip(" ") for x in (text or "").split("\n")} - {""})
     expected = {
-        i: None if text is None else "\n".join(x for x in text.split("\n") if not (seen[site, x.strip(" ")] >= 5 and seen[site, x.strip(" ")] > 0.1 * pages[site]))
+        i: None if text is None else "\n".join(x for x in text.split("\n") if not (seen[site, x.strip(" ")] >= 5 and seen[site, x.strip(" ")] > 0.02 * pages[site]))
         for i, site, text in rows
     }
     table = spark.createDataFrame(rows, "page long, host string, text string")
     assert {r.page: r.text for r in drop_boilerplate(table, "host").collect()} == expected
+    assert expected[910] == "copied\nwhole" and expected[0] == "story 0"
     assert drop_boilerplate(table.limit(0), "host").count() == 0
 
 
+def test_lines_on_all_pages_go_however_long_the_story(spark):
+    pages = [(i, "a.example", f"Home\nLog in\nstory {i}\n{'we use cookies ' * 20}\nSubscribe now") for i in range(200)]
+    table = spark.createDataFrame(pages, "page long, host string, text string")
+    assert {r.text for r in drop_boilerplate(table, "host").collect()} == {f"story {i}" for i in range(200)}
+
+
 def test_lines_on_a_few_percent_of_a_large_site_go_and_copied_texts_stay(spark):
     clean = [f"own {i}\nmore {i}\n{'shared by chance' if i % 250 == 0 else 'third'} {i % 250 and i}" for i in range(1000)]
     texts = [f"{text}\nsubscribe now" if i % 25 == 0 else text for i, text in enumerate(clean)]  # on 4% of the pages
-    copied = ["a whole text\nin two lines"] * 100 + [f"menu {i}\na whole text\nin two lines" for i in range(100)]
+    copied = ["a whole text\nin two lines"] * 200
     table = spark.createDataFrame([(i, "a.example", text) for i, text in enumerate(texts + copied)], "page long, host string, text string")
     assert [r.text for r in drop_boilerplate(table, "host").orderBy("page").collect()] == clean + copied
 
