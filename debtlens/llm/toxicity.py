@@ -177,13 +177,22 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     """
     marks = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("mark"))
     counts = {r.mark: r["count"] for r in marks.groupBy("mark").count().collect()}
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
     short = docs.where(F.length(text) <= SAMPLE_CHARS).select(key)
     keys = short.join(marks, key)
     keys = reduce(DataFrame.union, (keys.where(F.col("mark") == mark).orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS) for mark in (0, 1)))
     # Keys are chosen first, so that only the texts of the sample travel.
     picked = docs.select(key, F.col(text).alias("body")).join(F.broadcast(keys), key).where(F.length("body") <= SAMPLE_CHARS)
-    picked = picked.dropDuplicates([key, "mark"]).orderBy(key, "mark").collect()
-    return train([r.body for r in picked], [r.mark for r in picked], counts.get(1, 0) / max(1, sum(counts.values())))
+    picked = picked.dropDuplicates([key, "mark"]).withColumn("all", F.lit(0))
+
+    def trained(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([(key, "ascending"), ("mark", "ascending")])
+        model = train(sample.column("body").to_pylist(), sample.column("mark").to_pylist(), share)
+        return pa.table({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    # One task trains on the bounded sample, so that the session's own process needs no memory for it.
+    model = picked.groupBy("all").applyInArrow(trained, "weights binary, bias double").first()
+    return Model(np.frombuffer(model.weights, np.float32), model.bias) if model else train([], [], share)
 
 
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text", out: str = "score") -> DataFrame:
