@@ -2,9 +2,9 @@
 
 The model is an interpolated n-gram model of characters with modified
 Kneser-Ney smoothing, one for each language. It never stands in one place:
-texts are dealt into chunks of a few megabytes, each chunk asks for its
-distinct n-grams, and joins give it their probabilities. N-grams that trusted
-texts lack take part in the same tables with a count of 0.
+texts are packed into compressed chunks, each chunk asks for its distinct
+n-grams, and joins give it their probabilities. N-grams that trusted texts lack
+take part in the same tables with a count of 0. The texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -14,21 +14,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from debtlens.llm.scratch import fresh, partitions, saved
+from debtlens.llm.scratch import fresh, saved
 from debtlens.llm.words import mixed, slices, window_starts
 
 #: Bytes of text in a chunk and in the part of it that is handled at once, about.
-CHUNK_BYTES, PART_BYTES = 8_000_000, 2_000_000
+CHUNK_BYTES, PART_BYTES = 32_000_000, 2_000_000
 #: Each text is judged as if so many characters of average trusted text came with it: a few characters prove little.
 PRIOR_CHARS = 50
 #: The limit is raised by this factor, as the model has seen the trusted texts that set it, but not the others.
 SLACK = 1.1
 
-_GRAMS = "chunk int, key long, lang string, gram string, times long"
+_GRAMS = "chunk long, key long, lang string, gram string, times long"
 
 
 def _grams(texts: pa.Array, langs: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +59,7 @@ def _asked(chunk: int, texts: pa.Array, langs: pa.Array, trusted: np.ndarray, or
     times = np.bincount(place, trusted[owner], len(example)).astype(np.int64)
     letters = points[start[example][:, None] + np.arange(order)]
     grams = np.ascontiguousarray(letters).view(f"<U{order}").ravel()
-    columns = [pa.array(np.full(len(example), chunk, np.int32)), coded.dictionary, langs.fill_null("").take(pa.array(owner[example])), pa.array(grams.tolist(), pa.string()), pa.array(times)]
+    columns = [pa.array(np.full(len(example), chunk)), coded.dictionary, langs.fill_null("").take(pa.array(owner[example])), pa.array(grams.tolist(), pa.string()), pa.array(times)]
     return pa.table(columns, ["chunk", "key", "lang", "gram", "times"])
 
 
@@ -96,49 +97,84 @@ def probabilities(grams: DataFrame, order: int) -> DataFrame:
     return full
 
 
-def with_perplexity(docs: DataFrame, trusted: str, text: str = "text", lang: str = "lang", order: int = 4, out: str = "perplexity") -> DataFrame:
+def _chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows in compressed chunks (``body``), each with its number and the keys in their order."""
+    schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("keys", T.ArrayType(docs.schema[key].dataType)), T.StructField("body", T.BinaryType())])
+
+    def packed(number: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows)
+        with pa.BufferOutputStream() as out:
+            with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(table)
+            body = out.getvalue()
+        keys = table.column(key).combine_chunks()
+        keys = pa.concat_arrays(keys.chunks) if isinstance(keys, pa.ChunkedArray) else keys
+        listed = pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)
+        return pa.RecordBatch.from_arrays([pa.array([number]), listed, pa.array([body.to_pybytes()])], ["chunk", "keys", "body"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(text), PART_BYTES):
+                held.append(batch.slice(at, len(part)))
+                at, size = at + len(part), size + part.nbytes
+                if size >= CHUNK_BYTES:
+                    yield packed(number, held)
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield packed(number, held)
+
+    return docs.mapInArrow(pack, schema)
+
+
+def with_perplexity(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", order: int = 4, out: str = "perplexity") -> DataFrame:
     """One row per row of ``docs``: its columns but the text, with ``n_chars`` and the perplexity per character.
 
-    Each whole text is judged by the model of its language.
-    The model learns from all rows whose boolean column ``trusted`` is true.
-    Null and empty texts have no characters and get null. A null language is
-    one of its own; one without trusted texts finds all characters equally
-    likely. Columns named ``out`` and ``n_chars`` are replaced.
+    Each whole text is judged by the model of its language, however long it is.
+    The model learns from all rows whose key is in ``trusted``, each as often as
+    it occurs. Null and empty texts have no characters and get null. A null
+    language is one of its own; one without trusted texts finds all characters
+    equally likely. Columns named ``out`` and ``n_chars`` are replaced. ``docs``
+    has to give the same rows when it is read again, as a stored table does.
     """
     docs = docs.drop(out, "n_chars")
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunk, = fresh(docs, "chunk")
-    # Both steps below read this one exchange.
-    dealt = docs.withColumn(chunk, F.pmod(F.xxhash64(*docs.columns), F.lit(max(partitions(docs), size // CHUNK_BYTES))).cast("int"))
-    by_chunk = dealt.groupBy(chunk)
-
-    def parts(table: pa.Table) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-        table = table.combine_chunks()
-        texts, langs, marks = (pa.concat_arrays(table.column(c).chunks) if table.num_rows else pa.array([], pa.string()) for c in (text, lang, trusted))
-        at = 0
-        for part in slices(texts, PART_BYTES):
-            yield part, langs.slice(at, len(part)), marks.slice(at, len(part)).fill_null(False).to_numpy(zero_copy_only=False)
-            at += len(part)
-
-    def ask(table: pa.Table) -> pa.Table:
-        asked = pa.concat_tables([_asked(table.column(chunk)[0].as_py(), *part, order) for part in parts(table)])
-        return asked.group_by(["chunk", "key", "lang", "gram"]).aggregate([("times", "sum")]).rename_columns(["chunk", "key", "lang", "gram", "times"])
-
-    def rate(table: pa.Table, answers: pa.Table) -> pa.Table:
+    chunks = _chunks(docs, key, text)
+    # Both steps below read this one exchange. Only keys and places travel to find the trusted rows.
+    by_chunk = chunks.select("chunk", "body").groupBy("chunk")
+    places = chunks.select("chunk", F.posexplode("keys").alias("place", "own"))
+    marked = places.join(trusted.select(F.col(key).alias("own")).distinct(), "own", "left_semi").select(F.col("chunk").alias("of"), "place")
+
+    def parts(body: pa.Table) -> Iterator[tuple[int, pa.Table, pa.Array, pa.Array]]:
+        """Runs of rows with the place of the first, and their texts and languages."""
+        table, at = pa.ipc.open_stream(body.column("body")[0].as_buffer()).read_all(), 0
+        for batch in table.combine_chunks().to_batches():
+            begin = 0
+            for part in slices(batch.column(text), PART_BYTES):
+                rows = batch.slice(begin, len(part))
+                yield at, rows, part, rows.column(lang)
+                at, begin = at + len(part), begin + len(part)
+
+    def ask(body: pa.Table, marks: pa.Table) -> pa.Table:
+        good, asked = marks.column("place").to_numpy(), []
+        for at, _, texts, langs in parts(body):
+            asked.append(_asked(body.column("chunk")[0].as_py(), texts, langs, np.isin(np.arange(at, at + len(texts)), good), order))
+        return pa.concat_tables(asked).group_by(["chunk", "key", "lang", "gram"]).aggregate([("times", "sum")]).rename_columns(["chunk", "key", "lang", "gram", "times"])
+
+    def rate(body: pa.Table, answers: pa.Table) -> pa.Table:
         keys = answers.column("key").to_numpy()
         ranked = np.argsort(keys)
         keys, logs = keys[ranked], answers.column("log_p").to_numpy()[ranked]
-        rates, counts = [np.zeros(0)], [np.zeros(0, np.int64)]
-        for texts, langs, _ in parts(table):
-            _, _, key, owner = _grams(texts, langs, order)
-            total = np.bincount(owner, logs[np.searchsorted(keys, key)] if len(key) else None, len(texts))
+        rated = []
+        for _, rows, texts, langs in parts(body):
+            _, _, own, owner = _grams(texts, langs, order)
+            total = np.bincount(owner, logs[np.searchsorted(keys, own)] if len(own) else None, len(texts))
             count = np.bincount(owner, minlength=len(texts))
-            counts.append(count)
-            rates.append(np.where(count > 0, np.exp(-total / np.maximum(count, 1)), np.nan))
-        table = table.drop_columns([chunk, text]).append_column("n_chars", pa.array(np.concatenate(counts)))
-        return table.append_column(out, pa.array(np.concatenate(rates), from_pandas=True))
+            rate = np.where(count > 0, np.exp(-total / np.maximum(count, 1)), np.nan)
+            rated.append(pa.Table.from_batches([rows]).drop_columns([text]).append_column("n_chars", pa.array(count)).append_column(out, pa.array(rate, from_pandas=True)))
+        return pa.concat_tables(rated)
 
-    asked = saved(by_chunk.applyInArrow(ask, _GRAMS), "grams")
+    asked = saved(by_chunk.cogroup(marked.groupBy("of")).applyInArrow(ask, _GRAMS), "grams")
     known = asked.groupBy("key").agg(F.first("lang").alias("lang"), F.first("gram").alias("gram"), F.sum("times").alias("times"))
     known = saved(known, "counts")
     log_p = probabilities(known, order).select("key", F.log("p").cast("float").alias("log_p"))
@@ -146,10 +182,11 @@ def with_perplexity(docs: DataFrame, trusted: str, text: str = "text", lang: str
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(rate, T.StructType([*docs.drop(text).schema.fields, T.StructField("n_chars", T.LongType()), T.StructField(out, T.DoubleType())]))
 
 
-def rate_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str = "lang", quantile: float = 0.99, **options: object) -> DataFrame:
+def rate_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", quantile: float = 0.99, **options: object) -> DataFrame:
     """One row per row of ``docs``: its columns but the text, with ``n_chars``, ``perplexity`` and ``good``.
 
-    ``good`` tells whether the perplexity is below the language's limit.
+    ``good`` tells whether the perplexity is below the language's limit;
+    ``trusted`` holds the keys of the texts to learn from.
 
     The limit is the ``quantile`` of the trusted texts of the language, where
     ``PRIOR_CHARS`` characters of its median are added to each text, times ``SLACK``. Texts
@@ -157,9 +194,9 @@ def rate_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str =
     nothing speaks against them. Columns with these names are replaced.
     """
     docs = docs.drop("perplexity", "good")
-    rated = saved(with_perplexity(docs, trusted, text, lang, **options), "perplexity")
+    rated = saved(with_perplexity(docs, trusted, key, text, lang, **options), "perplexity")
     of, usual, most = fresh(rated, "of", "usual", "most")
-    base = rated.where(F.col(trusted))
+    base = rated.join(trusted.select(key).distinct(), key, "left_semi")
     usuals = base.groupBy(F.col(lang).alias(of)).agg(F.percentile_approx("perplexity", F.lit(0.5), F.lit(10_000)).alias(usual))
     n = F.col("n_chars")
     weighed = (n * F.log("perplexity") + PRIOR_CHARS * F.log(usual)) / (n + PRIOR_CHARS)

@@ -73,9 +73,9 @@ def token_files(spark: SparkSession, source_dir: str, tokenizer_file: str | None
 
 def language_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The perplexity of every document under a model of those labelled good, and whether its language's limit allows it."""
-    labels = _table(spark, source_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang").join(labels, "doc_id", "left")
-    return rate_quality(docs, "trusted").select("doc_id", "lang", "perplexity", F.col("good").alias("kept"))
+    trusted = _table(spark, source_dir, "labels").where("quality = 1")
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    return rate_quality(docs, trusted).select("doc_id", "lang", "perplexity", F.col("good").alias("kept"))
 
 
 def _held_out(key: Column) -> Column:

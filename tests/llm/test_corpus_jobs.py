@@ -14,10 +14,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from debtlens.llm import quality
 from debtlens.llm.decontaminate import drop_contaminated, find_contamination
 from debtlens.llm.lines import drop_boilerplate
 from debtlens.llm.near import drop_near_duplicates, near_duplicates
-from debtlens.llm.quality import PRIOR_CHARS, SLACK, probabilities, rate_quality
+from debtlens.llm.quality import PRIOR_CHARS, SLACK, probabilities, rate_quality, with_perplexity
 from debtlens.llm.repeats import remove_repeats
 from debtlens.llm.shards import shuffle_into_shards
 from debtlens.llm.topk import top_k
@@ -248,19 +249,67 @@ def test_quality_model_is_a_distribution_and_tells_noise(spark):
     rows += [(i, "".join(rng.choices("XYZ#!%", k=200)), "en", None) for i in range(300, 330)]
     rows += [(400, None, "en", None), (401, "", "en", True), (402, "ab\0", None, None), (402, "ab\0", None, None)]
     table = spark.createDataFrame(rows, "chunk long, text string, lang string, trusted boolean")
-    rated = rate_quality(table, "trusted").collect()
+    trusted = table.where("trusted")
+    rated = rate_quality(table, trusted, key="chunk").collect()
     assert len(rated) == len(rows)
     assert not any(r.good for r in rated if 300 <= r.chunk < 330)
     assert np.mean([r.good for r in rated if 200 <= r.chunk < 300]) > 0.9
     assert all(r.good for r in rated if r.chunk >= 400)
-    assert rate_quality(table.limit(0), "trusted").count() == 0
+    assert rate_quality(table.limit(0), trusted, key="chunk").count() == 0
+
+
+def test_perplexities_match_a_plain_kneser_ney_model(spark, monkeypatch):
+    """Three-letter model with counts of histories, discounts and back-off written out."""
+    monkeypatch.setattr(quality, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(quality, "PART_BYTES", 700)
+    rng = random.Random(12)
+    rows = [(i, "".join(rng.choices("abcde ", [9, 7, 4, 2, 1, 5], k=rng.randrange(1, 90))), "en" if i % 3 else None) for i in range(150)]
+    rows += [(200, "zzé", "en"), (201, None, "en"), (202, "ab" * 1500, "en"), (202, "ab", "en")]
+    good = {i for i, *_ in rows if i % 2}
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(2)
+    trusted = spark.createDataFrame([(i,) for i in [*good, *good]], "doc_id long")
+    found = sorted((r.doc_id, r.n_chars, r.perplexity or 0) for r in with_perplexity(table, trusted, order=3).collect())
+
+    expected = []
+    for lang in ("en", None):
+        own = [(i, "\n\n" + (t or "")) for i, t, x in rows if x == lang]
+        grams = {t[j : j + 3] for _, t in own for j in range(len(t) - 2)}
+        times = [Counter(t[j : j + 3] for i, t in own if i in good for j in range(len(t) - 2))]
+        known = [grams]
+        for _ in range(2):
+            times.append(Counter(g[1:] for g in known[-1] if times[-1][g]))
+            known.append({g[1:] for g in known[-1]})
+
+        def taken(level, count):
+            n = [sum(times[level][g] == k for g in known[level]) for k in range(5)]
+            if not count:
+                return 0.0
+            k = min(count, 3)
+            exact = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[1] + n[2] and n[k] and k < 4 else -1
+            return exact if 0 < exact < k else 0.5 * k
+
+        def p(gram, level=0):
+            if not gram:
+                return 1 / len(known[2])
+            same = [g for g in known[level] if g[:-1] == gram[:-1]]
+            total = sum(times[level][g] for g in same)
+            rest = p(gram[1:], level + 1)
+            left = sum(taken(level, times[level][g]) for g in same)
+            return (times[level][gram] - taken(level, times[level][gram]) + left * rest) / total if total else rest
+
+        ps = {g: p(g) for g in grams}
+        for i, t in own:
+            logs = [np.log(ps[t[j : j + 3]]) for j in range(len(t) - 2)]
+            expected.append((i, len(logs), np.exp(-np.mean(logs)) if logs else 0))
+    assert np.allclose(found, sorted(expected), rtol=1e-5)
 
 
 def test_quality_limit_is_raised_by_a_factor_of_the_perplexity(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(words(rng, 40)), "en", i < 200) for i in range(500)]
     rows = [(i, "".join(rng.choice("XYZ#!%") if rng.random() < (i - 200) / 3000 else x for x in text), *rest) for i, text, *rest in rows]
-    rated = rate_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean"), "trusted").collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean")
+    rated = rate_quality(table, table.where("trusted")).collect()
     usual = np.log(np.median([r.perplexity for r in rated if r.trusted]))
     weighed = {r.doc_id: (r.n_chars * np.log(r.perplexity) + PRIOR_CHARS * usual) / (r.n_chars + PRIOR_CHARS) for r in rated}
     most = max(weighed[r.doc_id] for r in rated if r.trusted)
