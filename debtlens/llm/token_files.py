@@ -13,11 +13,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from debtlens.llm.byte_bpe import encoder
 from debtlens.llm.scratch import partitions, saved
 from debtlens.llm.words import distinct_spans, slices, spread_runs, text_bytes, word_spans
 
@@ -30,33 +32,67 @@ _IDS = "part int, begin long, keys array<long>, sizes array<int>, ids binary"
 _CODED = "part int, begin long, keys array<long>, sizes array<int>, offsets binary, bits binary"
 
 
-@cache
-def _loaded(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the words that this worker has encoded with it."""
-    return Tokenizer.from_str(tokenizer), {}
+#: A letter or digit and a punctuation mark other than ' never share a word of a tokenizer that splits at punctuation.
+_SIDES = np.zeros(256, np.uint8)
+_SIDES[[b for b in range(33, 127) if b != ord("'")]] = 2
+_SIDES[[*range(48, 58), *range(65, 91), *range(97, 123)]] = 1
+_AS_IS = np.arange(256, dtype=np.uint8)
+_LOWER = np.where((_AS_IS >= 65) & (_AS_IS < 91), _AS_IS + 32, _AS_IS).astype(np.uint8)
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and how many each has; the same as encoding every text by itself.
+class Encoder:
+    """Encodes whole columns with one tokenizer, each distinct word once; the ids equal those of the tokenizer itself.
 
-    For tokenizers that split at white space and drop it. Only words that are
-    not ``known`` are encoded; it keeps up to ``KNOWN_WORDS`` of them.
+    For tokenizers that drop white space and split at punctuation. Others, and
+    texts that hold the tokenizer's special tokens, are encoded text by text.
+    It remembers the ids of up to ``KNOWN_WORDS`` words.
     """
-    data, offsets = text_bytes(texts)
-    starts, ends, before = word_spans(data, offsets)
-    words, codes = distinct_spans(data, starts, ends)
-    words = words.to_pylist()
-    new = [w for w in words if w not in known]
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = words
-    for i in range(0, len(new), 1000):
-        for word, got in zip(new[i : i + 1000], tokenizer.encode_batch(new[i : i + 1000], add_special_tokens=False), strict=True):
-            known[word] = np.array(got.ids, np.uint32).tobytes()
-    ids = [known[w] for w in words]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    per_text = np.diff(np.append(0, np.cumsum(sizes[codes]))[before])
-    return spread_runs(np.frombuffer(b"".join(ids), np.uint32), sizes, codes), per_text
+
+    def __init__(self, tokenizer: str):
+        self.own, self.alone = Tokenizer.from_str(tokenizer), encoder(tokenizer)
+        self.marks = [t.content for t in self.own.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+        parts = ["Ab", ",", "c", "-", "d", "12", "x", "é", ")", "Q", "it's", "!?"]
+        self.splits = self.ids("Ab, c-d\n\n 12 x  é )Q it's!? ") == [i for part in parts for i in self.ids(part)]
+        self.bytes = _LOWER if self.ids("QZ Abé") == self.ids("qz abé") else _AS_IS
+
+    def ids(self, text: str) -> list[int]:
+        return self.own.encode(text, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Encode many words in one go; the place of each id tells its word."""
+        for i in range(0, len(words), 1000):
+            some = words[i : i + 1000]
+            got = self.own.encode(" ".join(some), add_special_tokens=False)
+            ids, begins = np.array(got.ids, np.uint32), np.array([begin for begin, _ in got.offsets], np.int64)
+            edges = np.searchsorted(begins, np.append(0, np.cumsum([len(w) + 1 for w in some]))).tolist()
+            self.known.update((w, ids[i:j].tobytes()) for w, i, j in zip(some, edges[:-1], edges[1:], strict=True))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each has."""
+        if not self.splits or any(pc.any(pc.match_substring(texts, mark)).as_py() for mark in self.marks):
+            each = [self.alone(text or "") for text in texts.to_pylist()]
+            return np.concatenate([np.zeros(0, np.uint32), *each]), np.fromiter(map(len, each), np.int64, len(each))
+        data, offsets = text_bytes(texts)
+        data = self.bytes[data]
+        starts, ends, before = word_spans(data, offsets, sides=_SIDES)
+        words, codes = distinct_spans(data, starts, ends)
+        words = words.to_pylist()
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = words
+        self.learn(new)
+        ids = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        per_text = np.diff(np.append(0, np.cumsum(sizes[codes]))[before])
+        return spread_runs(np.frombuffer(b"".join(ids), np.uint32), sizes, codes), per_text
+
+
+@cache
+def _loaded(tokenizer: str) -> Encoder:
+    """Each worker keeps its encoder, with the words that it knows, from task to task."""
+    return Encoder(tokenizer)
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
@@ -139,11 +175,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int, key: st
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange(partitions(docs), "key").sortWithinPartitions("key")
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (own, known), part, begin = _loaded(tokenizer), TaskContext.get().partitionId(), 0
+        own, part, begin = _loaded(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
             for texts in slices(batch.column("text"), 8_000_000):
-                flat, sizes = encode_texts(own, texts, known)
+                flat, sizes = own.encode(texts)
                 flat = np.insert(flat, np.cumsum(sizes), end)
                 sizes = sizes + 1
                 keys = batch.column("key").slice(at, len(texts)).to_pylist()

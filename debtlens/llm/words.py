@@ -34,8 +34,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: bytes = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and the number of words before each text (one more entry than texts)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: bytes = SPACES, sides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word, and the number of words before each text (one more entry than texts).
+
+    ``sides`` may give byte values a side, 1 or 2 (0 for none): a word also ends between bytes of different sides.
+    """
     inside = np.ones(256, bool)
     inside[list(spaces)] = False
     inner = np.empty(len(data) + 1, bool)
@@ -49,6 +52,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: bytes = SPACES) ->
     last[:-1] &= ~inner[1:]
     ends = offsets[1:][np.diff(offsets) > 0] - 1
     last[ends] = inner[ends]
+    if sides is not None and len(data):
+        side = sides[data]
+        cut = (side[1:] | side[:-1]) == 3
+        first[1:-1] |= cut
+        last[:-2] |= cut
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from debtlens.llm.pieces import decode, encode
 from debtlens.llm.token_files import canonical, code_lengths, read_tokens, write_tokens
 
-TEXTS = ["The is  a test.", " lead and trail ", "", None, "ÄÖ ß\n\ttabs\t", "x " * 5000, "▁ mark", "日本語 text", "same", "same"]
+#: Made up for the tests.
+TEXTS = ["The is  a test.", " lead and trail ", "", None, "ÄÖ ß\n\ttabs\t", "x " * 5000, "▁ mark", "日本語 text", "same", "same", "It's a,b;C-d 're e\u0301,x 12.5% \u2014,-\u2014 ÀÉ"]
 
 
 @pytest.fixture(scope="module")
@@ -32,14 +33,15 @@ def test_pieces_equal_the_model_and_decode(spark, folder):
     assert all(r.decoded == (r.text or "").replace("▁", " ") for r in rows)
 
 
-def test_files_give_back_all_ids_in_order(spark, folder, scratch):
-    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
+@pytest.mark.parametrize("name, more", [("word_bpe_49k", []), ("word_bpe_49k", ["a<|endoftext|>b <|ENDOFTEXT|>"]), ("byte_bpe_50k", [])])
+def test_files_give_back_all_ids_in_order(spark, folder, scratch, name, more):
+    with open(f"{folder}/{name}.json", encoding="utf-8") as file:
         tokenizer = file.read()
-    own = Tokenizer.from_str(tokenizer)
-    docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    own, texts = Tokenizer.from_str(tokenizer), TEXTS + more
+    docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     write_tokens(docs, f"{scratch}/tokens", tokenizer, end=2)
     rows, start = sorted(read_tokens(spark, f"{scratch}/tokens").collect()), 0
-    for row, text in zip(rows, reversed(TEXTS), strict=True):
+    for row, text in zip(rows, reversed(texts), strict=True):
         ids = [*own.encode(text or "", add_special_tokens=False).ids, 2]
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.n_tokens == len(ids) and row.start == start
         start += len(ids)
