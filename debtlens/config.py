@@ -96,8 +96,5 @@ class PanelConfig:
     def with_years(self, start_year: int, end_year: int) -> "PanelConfig":
         return replace(self, start_year=start_year, end_year=end_year)
 
-    def with_main_year(self, main_year: int) -> "PanelConfig":
-        return replace(self, main_year=main_year)
-
 
 DEFAULT_CONFIG = PanelConfig()

@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs: trimming, parsing, labelling, formatting."""
 
 from debtlens.functions.classify import is_relevant, measure_type
-from debtlens.functions.formatting import billions_one_decimal, grouped_int, money, pct
+from debtlens.functions.formatting import grouped_int, money, pct
 from debtlens.functions.numbers import (
     AMOUNT_TYPE,
     SUM_TYPE,
@@ -13,21 +13,19 @@ from debtlens.functions.numbers import (
     to_billions,
     to_fact_billions,
 )
-from debtlens.functions.text import WHITESPACE, normalise_headers, snake_case, trim_text
+from debtlens.functions.text import WHITESPACE, snake_case, trim_text
 
 __all__ = [
     "AMOUNT_TYPE",
     "SUM_TYPE",
     "WHITESPACE",
     "as_sum",
-    "billions_one_decimal",
     "exceeds_share",
     "grouped_int",
     "is_relevant",
     "mean_of",
     "measure_type",
     "money",
-    "normalise_headers",
     "parse_amount",
     "pct",
     "percent_of",

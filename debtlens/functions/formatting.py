@@ -23,8 +23,3 @@ def pct(value: Column) -> Column:
 def grouped_int(value: Column) -> Column:
     """An integer with comma thousands groups ('12,345')."""
     return F.format_number(value.cast("long"), 0)
-
-
-def billions_one_decimal(usd: Column) -> Column:
-    """A dollar amount shown in billions with one decimal ('$12.3B')."""
-    return F.concat(F.lit("$"), F.format_number(usd.cast("double") / F.lit(1e9), 1), F.lit("B"))

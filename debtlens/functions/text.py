@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,10 +42,5 @@ def trim_text(column: Column | str) -> Column:
 def snake_case(name: str) -> str:
     """Lower-case a header, turn every run outside ASCII letters and digits
     into one underscore and strip underscores at both ends."""
-    value = re.sub(r"[^a-z\d]+", "_", name.strip(WHITESPACE).lower(), flags=re.ASCII)
-    return value.strip("_")
-
-
-def normalise_headers(df):
-    """Trim and snake-case every column name."""
-    return df.toDF(*[snake_case(c) for c in df.columns])
+    kept = (c if c.isascii() and c.isalnum() else " " for c in name.lower())
+    return "_".join("".join(kept).split())

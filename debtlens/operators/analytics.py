@@ -14,8 +14,8 @@ Plan shape:
 * top-k reports use ``orderBy(...).limit(k)`` (each partition keeps k rows);
   per-group top-k uses a rank filter, which Spark plans with a partial
   group limit before the shuffle;
-* the global rank uses distributed positions (:func:`rank_by`), not a window
-  without partitioning.
+* the global rank uses running counts of distinct amounts (:func:`rank_by`),
+  not a window without partitioning.
 
 Ties are broken by name and code wherever the query leaves them open, but
 never inside ``RANK``.
@@ -257,8 +257,7 @@ def rank_countries(star: Star, config: PanelConfig = DEFAULT_CONFIG) -> DataFram
     named = with_country_name(headline_rows(star, config), star).select(
         "country_name", "country_code", F.col("debt_value_usd").alias("total_external_debt_usd")
     )
-    ranked = rank_by(named, "total_external_debt_usd", "debt_rank", descending=True,
-                     tie_breakers=[F.col("country_name").asc(), F.col("country_code").asc()])
+    ranked = rank_by(named, "total_external_debt_usd", "debt_rank")
     return ranked.select(
         "country_name", "total_external_debt_usd", F.col("debt_rank").cast("long").alias("debt_rank")
     ).orderBy("debt_rank", "country_name")
@@ -408,15 +407,12 @@ def countries_above_share(star: Star, config: PanelConfig = DEFAULT_CONFIG, shar
 
 def dominant_indicator(star: Star, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per country code, its largest year-Y row (headline included); ties go
-    to the smaller indicator code. ``min_by`` combines map-side."""
-    best = fact_of_year(star, config).groupBy("country_code").agg(
-        F.min_by(
-            F.struct("indicator_code", "debt_value_usd"),
-            F.struct((-F.col("debt_value_usd")).alias("neg"), F.col("indicator_code")),
-        ).alias("best")
-    )
-    flat = best.select("country_code", F.col("best.indicator_code").alias("indicator_code"),
-                       F.col("best.debt_value_usd").alias("dominant_indicator_value_usd"))
+    to the smaller indicator code. The largest amounts are found first, from
+    the code and the amount alone."""
+    rows = fact_of_year(star, config).select("country_code", "indicator_code", "debt_value_usd")
+    most = rows.groupBy(F.col("country_code").alias("__code")).agg(F.max("debt_value_usd").alias("dominant_indicator_value_usd"))
+    best = rows.join(most, (F.col("country_code") == F.col("__code")) & (F.col("debt_value_usd") == F.col("dominant_indicator_value_usd")))
+    flat = best.groupBy("country_code", "dominant_indicator_value_usd").agg(F.min("indicator_code").alias("indicator_code"))
     named = with_indicator_name(with_country_name(flat, star), star)
     return named.select(
         "country_name", F.col("indicator_name").alias("dominant_indicator"), "dominant_indicator_value_usd"

@@ -13,7 +13,7 @@ the row branch and the count branch must see the same range boundaries, which
 are sampled from the data, so both read one reliable copy. That copy also
 cuts the lineage, so a lost executor costs a re-read, not a recomputation.
 
-The same positions give an exact global rank and an exact median.
+Exact global ranks and medians come from running counts of distinct values.
 """
 
 from __future__ import annotations
@@ -93,38 +93,47 @@ def assign_gapless_ids(
     )
 
 
-def rank_by(
-    df: DataFrame,
-    value_col: str,
-    rank_col: str,
-    descending: bool = True,
-    tie_breakers: list[Column] | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
+def running_counts(df: DataFrame, value_col: str, descending: bool = False, num_partitions: int | None = None) -> DataFrame:
+    """One row per distinct value: ``__value``, its rows ``__n``, and the rows ``__before`` it in order (nulls last).
+
+    Rows are counted by value with partial sums first, so a value that most
+    rows share weighs no more than any other.
+    """
+    value = F.col("__value").desc_nulls_last() if descending else F.col("__value").asc_nulls_last()
+    counts = df.groupBy(F.col(value_col).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = counts.repartitionByRange(num_partitions or default_partitions(df), value).withColumn("__part", F.spark_partition_id())
+    parts = parts.checkpoint(eager=True)
+    sizes = parts.groupBy(F.col("__part").alias("__of")).agg(F.sum("__n").alias("__size"))
+    # One row per partition: a bounded table, safe to order globally and broadcast.
+    offsets = sizes.select("__of", (F.sum("__size").over(Window.orderBy("__of")) - F.col("__size")).alias("__offset"))
+    within = F.sum("__n").over(Window.partitionBy("__part").orderBy(value)) - F.col("__n")
+    placed = parts.withColumn("__within", within).join(F.broadcast(offsets), F.col("__part") == F.col("__of"))
+    return placed.select("__value", "__n", (F.col("__offset") + F.col("__within")).alias("__before"))
+
+
+def rank_by(df: DataFrame, value_col: str, rank_col: str, descending: bool = True, num_partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1 + the number of rows with a strictly better value
     (``RANK()`` semantics: ties share a rank and the next rank skips).
 
-    Computed as the first global position of each distinct value, so no task
-    ever holds more than its range partition.
+    The rows are neither sorted nor numbered: each takes the rank of its value
+    from a table with one row per distinct value.
     """
-    value = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
-    order = [value, *(tie_breakers or [])]
-    positioned = assign_gapless_ids(df, order, "__position", num_partitions)
-    firsts = positioned.groupBy(F.col(value_col).alias("__value")).agg(F.min("__position").alias(rank_col))
-    joined = positioned.join(firsts, F.col(value_col).eqNullSafe(F.col("__value")))
+    ranks = running_counts(df, value_col, descending, num_partitions).select("__value", (F.col("__before") + 1).alias(rank_col))
+    joined = df.join(ranks, F.col(value_col).eqNullSafe(F.col("__value")))
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col(rank_col))
 
 
 def exact_median(df: DataFrame, value_col: str, num_partitions: int | None = None) -> DataFrame:
     """One row, ``median``: the middle value of the non-null values of
     ``value_col``, or the mean of the two middle values when their number is
-    even; null when there are none. Exact, and never gathers the values in one
-    task."""
-    values = df.select(F.col(value_col).alias("__v")).filter(F.col("__v").isNotNull())
-    positioned = assign_gapless_ids(values, [F.col("__v").asc()], "__position", num_partitions)
-    total = values.agg(F.count(F.lit(1)).alias("__n"))
-    middle = positioned.crossJoin(F.broadcast(total)).filter(
-        (F.col("__position") == F.floor((F.col("__n") + 1) / 2)) | (F.col("__position") == F.floor(F.col("__n") / 2) + 1)
-    )
-    picked = middle.agg(F.sum("__v").alias("__s"), F.count(F.lit(1)).alias("__k"))
-    return picked.select(F.try_divide(F.col("__s").cast("double"), F.col("__k")).alias("median"))
+    even; null when there are none. Exact, from the counts of distinct values."""
+    counts = running_counts(df.filter(F.col(value_col).isNotNull()), value_col, num_partitions=num_partitions)
+    total = counts.agg(F.sum("__n").alias("__total"))
+
+    def holds(place: Column) -> Column:
+        return ((place > F.col("__before")) & (place <= F.col("__before") + F.col("__n"))).cast("int")
+
+    lower, upper = F.floor((F.col("__total") + 1) / 2), F.floor(F.col("__total") / 2) + 1
+    middle = counts.crossJoin(F.broadcast(total)).withColumn("__hits", holds(lower) + holds(upper)).filter("__hits > 0")
+    return middle.agg((F.sum(F.col("__value") * F.col("__hits")).cast("double") / 2).alias("median"))

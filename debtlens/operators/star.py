@@ -2,9 +2,9 @@
 and the denormalised serving table.
 
 A dimension row takes its attributes from the code's first panel row (the
-smallest ``debt_id``). ``min_by`` over a struct is a mergeable aggregate, so
-the map side keeps one candidate per code and a hot code never gathers its
-rows in one task.
+smallest ``debt_id``). The first id or year of each code is found from that
+column alone, by a hash aggregate. Only the rows at that position are then read
+with their attributes, so the panel is never sorted for it.
 """
 
 from __future__ import annotations
@@ -71,7 +71,10 @@ def panel_position(panel: DataFrame):
 
 def _first_by_id(panel: DataFrame, key: str, attributes: dict[str, str]) -> DataFrame:
     record = F.struct(*[F.col(src).alias(dst) for dst, src in attributes.items()])
-    first = panel.groupBy(key).agg(F.min_by(record, panel_position(panel)).alias("__first"))
+    position = "debt_id" if "debt_id" in panel.columns else "year"
+    begins = panel.groupBy(F.col(key).alias("__key")).agg(F.min(position).alias("__begin"))
+    early = panel.join(begins, (F.col(key) == F.col("__key")) & (F.col(position) == F.col("__begin")))
+    first = early.groupBy(key).agg(F.min_by(record, panel_position(panel)).alias("__first"))
     return first.select(F.col(key), *[F.col(f"__first.{dst}").alias(dst) for dst in attributes])
 
 

@@ -7,7 +7,7 @@ cross-joins of one-row aggregates, each of which is bounded by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
@@ -62,6 +62,15 @@ def _with_billions(grouped: DataFrame) -> DataFrame:
 # Profile ---------------------------------------------------------------------
 
 
+def row_digest(df: DataFrame) -> Column:
+    """256 bits that tell whole rows of text columns apart: equal rows, nulls
+    included, have equal digests, and different rows have different ones."""
+    names = [f"`{c}`" for c in df.columns]
+    # The lengths tell where each cell ends, and '-' marks a null.
+    lengths = ", ".join(f"coalesce(cast(length({c}) AS string), '-')" for c in names)
+    return F.expr(f"unhex(sha2(concat(concat_ws(' ', {lengths}), ':', concat_ws('', {', '.join(names)})), 256))")
+
+
 def profile_stages(
     normalised: RawTables,
     config: PanelConfig = DEFAULT_CONFIG,
@@ -70,26 +79,20 @@ def profile_stages(
 ):
     """The one-row quality profile and the panel rows it describes.
 
-    The whole export is deduplicated once (one shuffle of all rows): the
-    copy counts give the raw and deduplicated row counts, the filter flag the
-    filtered count, and the same deduplicated rows feed the panel. A panel
-    that is already computed may be passed in for the panel counts.
+    The copies of each row are counted by a digest of the whole row, so only
+    digests are shuffled: their counts give the raw and deduplicated row counts,
+    the filter flag the filtered count. A panel that is already computed may be
+    passed in for the panel counts.
     """
     layout = clean.resolve_layout(normalised.data, config)
     columns = len(normalised.data.columns)
-    keep = clean.keep_predicate(config)
-    groups = normalised.data.groupBy(*normalised.data.columns).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    stages = groups.agg(
-        F.sum("__copies").cast("long").alias("raw_rows"),
+    flagged = normalised.data.select(row_digest(normalised.data).alias("__row"), clean.keep_predicate(config).alias("__keep"))
+    stages = flagged.groupBy("__row", "__keep").agg(F.count(F.lit(1)).alias("__copies")).agg(
+        F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("raw_rows"),
         F.count(F.lit(1)).cast("long").alias("dedup_rows"),
-        F.count_if(keep).cast("long").alias("filtered_rows"),
+        F.count_if("__keep").cast("long").alias("filtered_rows"),
     )
-    if panel is None:
-        rows = clean.panel_rows(normalised, config, wide=groups.filter(keep).drop("__copies"))
-    else:
-        rows = panel
+    rows = clean.panel_rows(normalised, config) if panel is None else panel
     distinct = (
         (lambda c: F.approx_count_distinct(c, 0.01)) if approximate else (lambda c: F.count_distinct(c))
     )
@@ -197,30 +200,6 @@ def indicator_totals_by_year(panel: DataFrame, config: PanelConfig = DEFAULT_CON
     return _with_billions(grouped).orderBy("year", F.desc("debt_value_usd"), F.asc("series_code"))
 
 
-def panel_coverage(panel: DataFrame, layout: clean.Layout) -> DataFrame:
-    """Per (country_code, series_code): how many of the requested year columns
-    hold a finite amount, and that count as a share of the requested years.
-
-    Gaps in reporting show up as coverage below 1. Distinct years are counted
-    from a (code, series, year) pre-aggregate, so a hot country combines
-    map-side.
-    """
-    requested = len(layout.years)
-    years = panel.select("country_code", "series_code", "year").distinct()
-    return (
-        years.groupBy("country_code", "series_code")
-        .agg(F.count(F.lit(1)).cast("long").alias("years_reported"))
-        .select(
-            "country_code",
-            "series_code",
-            "years_reported",
-            F.lit(requested).cast("long").alias("years_requested"),
-            (F.col("years_reported") / F.lit(float(requested))).alias("coverage"),
-        )
-        .orderBy("country_code", "series_code")
-    )
-
-
 def headline_summary(panel: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Twelve headline facts of year Y, one row.
 
@@ -357,9 +336,3 @@ summary AS (
 HEADLINE_SUMMARY_CTES_SQL = PANEL_SQL + _HEADLINE_SUMMARY_BODY
 HEADLINE_SUMMARY_SQL = HEADLINE_SUMMARY_CTES_SQL + "SELECT * FROM summary"
 
-PANEL_COVERAGE_SQL = PANEL_SQL + f"""
-SELECT country_code, series_code, COUNT(DISTINCT year) AS years_reported,
-       (SELECT COUNT(*) FROM {_YEAR_COLUMNS_SQL}) AS years_requested,
-       COUNT(DISTINCT year) / (SELECT COUNT(*) FROM {_YEAR_COLUMNS_SQL}) AS coverage
-FROM panel GROUP BY country_code, series_code
-"""

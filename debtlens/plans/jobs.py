@@ -13,13 +13,43 @@ from typing import Callable, NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from debtlens.config import DEFAULT_CONFIG, PanelConfig
+from debtlens.config import DEFAULT_CONFIG, ID_COLUMNS, PanelConfig
 from debtlens.functions.formatting import money
-from debtlens.operators import analytics, dashboard, report, star, summaries
+from debtlens.operators import analytics, audit, clean, dashboard, report, star, summaries
 from debtlens.plans.workspace import Workspace
+from debtlens.session import scratch_dir
 from debtlens.sources import processed, sinks
 
 
+class CleanedPanel(NamedTuple):
+    """The numbered panel and the one-row quality profile recorded with it."""
+
+    panel: DataFrame
+    profile: DataFrame
+
+
+def clean_panel_run(ws: Workspace, output_dir: str) -> CleanedPanel:
+    """Clean the panel and record its quality profile in ``output_dir``."""
+    ws.layout
+    panel = ws.panel
+    profile, _ = summaries.profile_stages(ws.inputs, ws.config, panel=panel)
+    path = f"{output_dir}/quality_profile.parquet"
+    profile.write.parquet(path)
+    return CleanedPanel(panel, panel.sparkSession.read.parquet(path))
+
+
+def cleaning_audit(ws: Workspace, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cells per country and outcome, and the quarantined amounts, which are written to ``output_dir``."""
+    likely = ws.raw._replace(data=clean.likely_counterpart(ws.raw.data, ws.config))
+    inputs, path = clean.normalise_inputs(likely), f"{output_dir}/quarantine.parquet"
+    columns = [*ID_COLUMNS, *(column for column, _ in ws.layout.years)]
+    folder = scratch_dir(ws.spark, "kept-rows")  # both results read these few rows instead of the export
+    clean.filtered_wide(inputs, ws.config).select(*columns).write.parquet(f"{folder}/rows.parquet")
+    cells = audit.classified_cells(inputs, ws.config, wide=ws.spark.read.parquet(f"{folder}/rows.parquet"))
+    audit.unusable_amounts(cells).write.parquet(path)
+    return audit.outcome_counts(cells), ws.spark.read.parquet(path)
+
+
 class RunResult(NamedTuple):
     output_dir: str
     counts: DataFrame

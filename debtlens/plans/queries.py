@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
-from debtlens.operators import analytics, clean, dashboard, integrity, records, report, star, summaries
+from debtlens.operators import analytics, audit, clean, dashboard, integrity, outlook, records, report, star, summaries
 from debtlens.plans import jobs
 from debtlens.plans.workspace import Workspace
 from debtlens.session import new_run_dir, shared_dir
@@ -36,8 +36,25 @@ def workspace(spark: SparkSession, source_dir: str, config: PanelConfig = DEFAUL
 
 
 def clean_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The numbered country x series x year panel."""
-    return workspace(spark, source_dir, numbered=True).panel
+    """The numbered country x series x year panel. Its quality profile is
+    recorded with it and can be read as the view ``panel_quality_profile``."""
+    run = jobs.clean_panel_run(workspace(spark, source_dir, numbered=True), new_run_dir(spark, "clean-panel"))
+    run.profile.createOrReplaceTempView("panel_quality_profile")
+    return run.panel
+
+
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every amount cell, per country. The unusable amounts can
+    be read as the view ``quarantined_amounts``."""
+    counts, quarantine = jobs.cleaning_audit(workspace(spark, source_dir), new_run_dir(spark, "cleaning-audit"))
+    quarantine.createOrReplaceTempView("quarantined_amounts")
+    return counts
+
+
+def debt_service_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments due after the last reported year, per country and series."""
+    ahead = DEFAULT_CONFIG.with_years(outlook.FIRST_YEAR, outlook.LAST_YEAR)
+    return outlook.debt_service_outlook(workspace(spark, source_dir, ahead, single_branch=True).panel_rows)
 
 
 def series_classification(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,8 +94,8 @@ def serving_table(spark: SparkSession, source_dir: str) -> DataFrame:
 # Analytical queries -------------------------------------------------------------
 
 
-def _rows(spark: SparkSession, source_dir: str) -> star.Star:
-    return workspace(spark, source_dir).star_rows
+def _rows(spark: SparkSession, source_dir: str, single_branch: bool = False) -> star.Star:
+    return workspace(spark, source_dir, single_branch=single_branch).star_rows
 
 
 def distinct_country_names(spark, source_dir):
@@ -98,7 +115,7 @@ def first_records(spark, source_dir):
 
 
 def global_total(spark, source_dir):
-    return analytics.global_total(_rows(spark, source_dir))
+    return analytics.global_total(_rows(spark, source_dir, single_branch=True))
 
 
 def distinct_indicator_names(spark, source_dir):
@@ -114,11 +131,11 @@ def records_above(spark, source_dir):
 
 
 def value_stats(spark, source_dir):
-    return analytics.value_stats(_rows(spark, source_dir))
+    return analytics.value_stats(_rows(spark, source_dir, single_branch=True))
 
 
 def record_count(spark, source_dir):
-    return analytics.record_count(_rows(spark, source_dir))
+    return analytics.record_count(_rows(spark, source_dir, single_branch=True))
 
 
 def total_by_country(spark, source_dir):
@@ -247,7 +264,7 @@ def indicator_totals_by_year(spark, source_dir):
 def panel_coverage(spark, source_dir):
     """Share of requested years reported per country and series."""
     ws = workspace(spark, source_dir, single_branch=True)
-    return summaries.panel_coverage(ws.panel_rows, ws.layout)
+    return audit.panel_coverage(audit.classified_cells(ws.inputs, ws.config), ws.layout)
 
 
 def headline_summary(spark, source_dir):
@@ -265,8 +282,8 @@ def integrity_report(spark, source_dir):
 # Dashboard --------------------------------------------------------------------------
 
 
-def _filled(spark, source_dir, numbered: bool = False):
-    ws = workspace(spark, source_dir, numbered=numbered)
+def _filled(spark, source_dir, numbered: bool = False, single_branch: bool = False):
+    ws = workspace(spark, source_dir, numbered=numbered, single_branch=single_branch)
     panel = ws.panel if numbered else ws.panel_rows
     serving = panel.select(*[c for c in star.SERVING_COLUMNS if c in panel.columns])
     return dashboard.fill_unknown(serving)
@@ -285,7 +302,7 @@ def slice_panel(spark, source_dir):
 
 
 def headline_slice(spark, source_dir):
-    return dashboard.headline_slice(_filled(spark, source_dir))
+    return dashboard.headline_slice(_filled(spark, source_dir, single_branch=True))
 
 
 def kpis(spark, source_dir):
@@ -297,11 +314,11 @@ def approx_kpis(spark, source_dir):
 
 
 def country_leaders(spark, source_dir):
-    return dashboard.country_leaders(_filled(spark, source_dir))
+    return dashboard.country_leaders(_filled(spark, source_dir, single_branch=True))
 
 
 def indicator_leaders(spark, source_dir):
-    return dashboard.indicator_leaders(_filled(spark, source_dir))
+    return dashboard.indicator_leaders(_filled(spark, source_dir, single_branch=True))
 
 
 def country_trends(spark, source_dir):
@@ -309,14 +326,14 @@ def country_trends(spark, source_dir):
 
 
 def region_breakdown(spark, source_dir):
-    return dashboard.region_breakdown(_filled(spark, source_dir))
+    return dashboard.region_breakdown(_filled(spark, source_dir, single_branch=True))
 
 
 # Report datasets ------------------------------------------------------------------------
 
 
-def _summaries(spark, source_dir, with_profile: bool = False) -> report.Summaries:
-    ws = workspace(spark, source_dir)
+def _summaries(spark, source_dir, with_profile: bool = False, single_branch: bool = False) -> report.Summaries:
+    ws = workspace(spark, source_dir, single_branch=single_branch)
     if with_profile:
         profile, rows = summaries.profile_stages(ws.inputs, ws.config, panel=ws.panel_rows)
         return report.from_panel(rows, ws.config, profile)
@@ -332,7 +349,7 @@ def leading_region(spark, source_dir):
 
 
 def period_change(spark, source_dir):
-    return report.period_change(_summaries(spark, source_dir))
+    return report.period_change(_summaries(spark, source_dir, single_branch=True))
 
 
 def insights(spark, source_dir):
@@ -344,15 +361,15 @@ def key_metrics(spark, source_dir):
 
 
 def ranked_country_table(spark, source_dir):
-    return report.ranked_country_table(_summaries(spark, source_dir))
+    return report.ranked_country_table(_summaries(spark, source_dir, single_branch=True))
 
 
 def region_table(spark, source_dir):
-    return report.region_table(_summaries(spark, source_dir))
+    return report.region_table(_summaries(spark, source_dir, single_branch=True))
 
 
 def indicator_table(spark, source_dir):
-    return report.indicator_table(_summaries(spark, source_dir))
+    return report.indicator_table(_summaries(spark, source_dir, single_branch=True))
 
 
 # Whole runs ---------------------------------------------------------------------------

@@ -1,14 +1,13 @@
 """A workspace binds the raw inputs of one export to the derived tables.
 
-Each derived table is a DataFrame built once per workspace. The unnumbered
-panel is written once to the shared checkpoint folder when it is first used
-(``materialise=True``, the default): most queries read the panel in more than
-one branch - the fact and a dimension, a total and its rows - and each branch
-would otherwise scan and deduplicate the whole export again, with a different
-filter pushed into it. The panel is a small fraction of the export (one
-counterpart, relevant series, the requested years), so writing it once is far
-cheaper than a second pass over the raw files. ``persist()`` keeps the
-numbered panel in memory for repeated use (a dashboard session).
+Each derived table is a DataFrame built once per workspace. Most queries read
+the panel in more than one branch (the fact and a dimension, a total and its
+rows), and each branch would scan and deduplicate the whole export again. So
+with ``materialise=True``, the default, the unnumbered panel is written once,
+as Parquet partitioned by year: readers skip the columns and years that they
+don't need. The table is deleted by :meth:`Workspace.close`, at the end of a
+``with`` block, or with the session. ``persist()`` keeps the numbered panel in
+memory for repeated use (a dashboard session).
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
 from debtlens.operators import clean, star
-from debtlens.operators.ids import ensure_checkpoint_dir
+from debtlens.session import remove_scratch, scratch_dir
 from debtlens.sources.raw import RawTables, read_raw_tables
 
 
@@ -31,6 +30,7 @@ class Workspace:
         self.raw = raw
         self.config = config
         self.materialise = materialise
+        self._folder: str | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, directory: str, config: PanelConfig = DEFAULT_CONFIG,
@@ -52,14 +52,17 @@ class Workspace:
 
     @cached_property
     def panel_rows(self) -> DataFrame:
-        """The panel without ids (cheaper when ids are not needed); written to
-        the checkpoint folder on first use when the workspace materialises."""
+        """The panel without ids (cheaper when ids are not needed); written as
+        a columnar table on first use when the workspace materialises."""
         self.layout
-        rows = clean.panel_rows(self.inputs, self.config)
+        likely = self.raw._replace(data=clean.likely_counterpart(self.raw.data, self.config))
+        rows = clean.panel_rows(clean.normalise_inputs(likely), self.config)
         if not self.materialise:
             return rows
-        ensure_checkpoint_dir(self.spark)
-        return rows.checkpoint(eager=True)
+        self._folder = scratch_dir(self.spark, "panel")
+        path = f"{self._folder}/panel.parquet"
+        rows.write.partitionBy("year").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -80,6 +83,18 @@ class Workspace:
     def serving(self) -> DataFrame:
         return star.serving_table(self.panel)
 
+    def close(self) -> None:
+        """Delete the stored panel; results that still read it must be used before."""
+        if self._folder:
+            remove_scratch(self.spark, self._folder)
+            self._folder = None
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Workspace":
         """Keep the numbered panel after its first computation."""
         self.panel.persist(level)

@@ -48,6 +48,35 @@ def shared_dir(spark: SparkSession) -> str:
     return os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
 
 
+_scratch_folders: set[str] = set()
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, empty folder for intermediate tables. It lives as long as the
+    session, which deletes it at its end, unless :func:`remove_scratch` does before."""
+    folder = new_run_dir(spark, label)
+    path, files = _hadoop_path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    _scratch_folders.add(folder)
+    return folder
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`scratch_dir` made in this process; others are refused."""
+    if folder not in _scratch_folders:
+        raise ValueError(f"{folder} is not a scratch folder of this session")
+    path, files = _hadoop_path(spark, folder)
+    files.delete(path, True)
+    _scratch_folders.discard(folder)
+
+
+def _hadoop_path(spark: SparkSession, folder: str):
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(context._jsc.hadoopConfiguration())
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "debtlens", f"{label}-{uuid.uuid4().hex[:12]}")

@@ -52,6 +52,13 @@ def read_raw_tables(spark: SparkSession, directory: str) -> RawTables:
     return RawTables(table(DATA_TABLE), table(COUNTRY_META_TABLE), table(SERIES_META_TABLE))
 
 
+#: Cells of a CSV export that stand for a missing value, as common table tools read them.
+MISSING_CELLS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 def _csv_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
     """Column names from the header line, read by Spark (one small job)."""
     first = (
@@ -80,7 +87,9 @@ def read_csv_table(spark: SparkSession, path: str, *, multi_line: bool, encoding
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return df.toDF(*names)
+    named = df.toDF(*names)
+    cells = [F.col(f"`{c}`") for c in named.columns]
+    return named.select(*[F.when(~c.isin(*MISSING_CELLS), c).alias(name) for c, name in zip(cells, named.columns, strict=True)])
 
 
 def read_raw_csv(

@@ -94,6 +94,51 @@ class Published(NamedTuple):
     integrity: DataFrame
 
 
+#: Written with each file of the fact, so that a look-up of one country skips the row groups that lack it.
+COUNTRY_FILTER = {"parquet.bloom.filter.enabled#country_code": "true", "parquet.bloom.filter.expected.ndv#country_code": "1000"}
+
+
+def typed_fact(fact: DataFrame) -> DataFrame:
+    """The fact with its published column types."""
+    return fact.select(
+        F.col("debt_id").cast("long"), "country_code", "indicator_code", F.col("year").cast("int"),
+        F.col("debt_value_usd").cast("decimal(24,4)"), F.col("value_billions_usd").cast("decimal(20,8)"),
+    )
+
+
+def write_star_table(spark: SparkSession, table: DataFrame, name: str, database: str) -> None:
+    """Replace one published table; the fact is partitioned by year."""
+    # With its path stated, a table is replaced even if another session's catalog made it.
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    if name == STAR_TABLES[-1]:
+        table = table.sortWithinPartitions("year", "indicator_code")
+        writer = table.write.partitionBy("year").options(**COUNTRY_FILTER)
+    else:
+        writer = table.write
+    writer.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`", path=f"{root}/{name}")
+
+
+def replace_years(spark: SparkSession, fact: DataFrame, years: list[int], database: str = DATABASE) -> None:
+    """Replace these years of the published fact by those of ``fact``; years that it lacks are emptied."""
+    name = f"`{database}`.`{STAR_TABLES[-1]}`"
+    fields = spark.table(name).schema.fields
+    chosen = fact.filter(F.col("year").isin(years))
+    found = {row.year for row in chosen.select("year").distinct().collect()}
+    for year in sorted(set(years) - found):
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields if f.name != "year")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (year = {int(year)}) SELECT {nothing} WHERE false")
+    if found:
+        rows = chosen.select(*[f.name for f in fields]).sortWithinPartitions("year", "indicator_code")
+        # Only the session's setting keeps the other years; an option of the writer does not reach a catalog table.
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "dynamic")
+        try:
+            rows.write.mode("overwrite").insertInto(name)
+        finally:
+            spark.conf.set(setting, before)
+
+
 def publish_star(
     spark: SparkSession,
     countries: DataFrame,
@@ -107,7 +152,8 @@ def publish_star(
     at ``location`` when given), dimensions before the fact.
 
     The fact is partitioned by year and sorted by indicator within each file,
-    so year filters prune folders and indicator filters skip row groups. The
+    so year filters prune folders and indicator filters skip row groups; Bloom
+    filters do the same for countries. The
     written tables are then checked against the declared constraints; with
     ``strict`` a key or not-null violation raises.
     """
@@ -116,23 +162,8 @@ def publish_star(
 
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    typed = {
-        "countries": countries,
-        "indicators": indicators,
-        "debt_data": fact.select(
-            F.col("debt_id").cast("long"), "country_code", "indicator_code", F.col("year").cast("int"),
-            F.col("debt_value_usd").cast("decimal(24,4)"), F.col("value_billions_usd").cast("decimal(20,8)"),
-        ),
-    }
-    # With its path stated, a table is replaced even if another session's catalog made it.
-    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
-    for name in STAR_TABLES:
-        writer = typed[name]
-        if name == "debt_data":
-            writer = writer.sortWithinPartitions("year", "indicator_code")
-            writer.write.mode("overwrite").format("parquet").partitionBy("year").saveAsTable(f"`{database}`.`{name}`", path=f"{root}/{name}")
-        else:
-            writer.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`", path=f"{root}/{name}")
+    for name, table in zip(STAR_TABLES, (countries, indicators, typed_fact(fact)), strict=True):
+        write_star_table(spark, table, name, database)
 
     tables = {name: spark.table(f"`{database}`.`{name}`") for name in STAR_TABLES}
     report = integrity_report(Star(tables["countries"], tables["indicators"], tables["debt_data"]))

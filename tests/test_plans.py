@@ -11,6 +11,8 @@ import pytest
 
 from debtlens.operators import analytics as A
 from debtlens.operators import summaries as P
+from debtlens.operators.ids import exact_median, rank_by, running_counts
+from debtlens.plans import queries
 from debtlens.plans.workspace import Workspace
 
 
@@ -84,3 +86,45 @@ def test_first_rows_per_key_need_no_sort_or_window(ws):
 def test_rank_has_no_unpartitioned_window(ws):
     text = plan_text(A.rank_countries(ws.star_rows))
     assert "rank(" not in text.lower().replace("debt_rank", "")
+
+
+def test_counterpart_filter_reaches_the_parquet_reader(ws):
+    pushed = [line for line in plan_text(ws.panel_rows).splitlines() if line.startswith("PushedFilters")]
+    assert any("StringContains(counterpart_area_code,WLD)" in line for line in pushed)
+
+
+SINGLE_READ = ("global_total", "value_stats", "record_count", "headline_slice", "country_leaders", "indicator_leaders", "region_breakdown",
+               "period_change", "ranked_country_table", "region_table", "indicator_table", "top_countries", "global_trend")
+
+
+@pytest.mark.parametrize("name", SINGLE_READ)
+def test_queries_that_read_the_panel_once_store_nothing(spark, data_dir, monkeypatch, name):
+    def refused(*_):
+        raise AssertionError("stored an intermediate table")
+
+    monkeypatch.setattr("debtlens.plans.workspace.scratch_dir", refused)
+    text = plan_text(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert sum("country_name" in line and "counterpart_area_code" in line for line in text.splitlines() if line.startswith("ReadSchema")) == 1
+
+
+def test_stored_panel_is_columnar_pruned_and_deleted_after_use(spark, data_dir):
+    with Workspace.from_parquet(spark, os.path.join(data_dir, "sf0.001")) as ws:
+        count = ws.panel_rows.count()
+        text = plan_text(A.total_by_country(ws.star_rows))
+        scans = [line for line in text.splitlines() if line.startswith(("ReadSchema", "PartitionFilters"))]
+        assert any("year" in line and "2022" in line for line in scans if line.startswith("PartitionFilters"))
+        schemas = [line for line in scans if line.startswith("ReadSchema")]
+        assert schemas and any("debt_value_usd" in line and "short_definition" not in line for line in schemas)
+        folder = ws._folder
+        assert count and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+
+
+def test_ranks_and_medians_of_one_common_value_have_no_hot_task(spark):
+    """Nine rows in ten share a value; the shuffles only see its count."""
+    values = spark.range(20_000).selectExpr("id", "IF(id % 10 = 0, id, -5) AS v").repartition(4)
+    counts = running_counts(values, "v", num_partitions=4)
+    assert counts.count() == 2001 and counts.filter("__value = -5").first()["__n"] == 18_000
+    assert exact_median(values, "v").first()[0] == -5
+    text = plan_text(rank_by(values, "v", "r"))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
