@@ -6,17 +6,17 @@ import os
 
 from pyspark.sql import DataFrame
 
-from debtlens.session import new_run_dir
+from debtlens.session import scratch_dir
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """The frame, written to a new folder under ``spark.checkpoint.dir`` and read back.
 
     This cuts the lineage: a lost executor costs later steps nothing, and a
-    step that is read twice runs once.
+    step that is read twice runs once. The session deletes the folder at its end.
     """
     spark = df.sparkSession
-    path = os.path.join(new_run_dir(spark, label), "table.parquet")
+    path = os.path.join(scratch_dir(spark, label), "table.parquet")
     df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
