@@ -133,11 +133,23 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["home", "place", "query_id", "vec_id", "score"])
 
-    spread = max(1, round(partitions(vectors) ** 0.5))
-    asked = saved(index.mapInArrow(packs, _PACK), "queries")
-    asked = asked.withColumnsRenamed({"width": "q_width", "bits": "q_bits", "slices": "q_slices"}).repartition(2 * spread)
-    # The stated queries, in packs, against every block of the index.
-    meetings = index.drop("queries").repartition(spread).crossJoin(asked).where("width = q_width").drop("q_width", "width")
+    # A grid of cells, about two for each task: a block lies in all cells of its row, a pack in all of its
+    # column, so each pair meets in one cell. Vectors of different length have grids of their own.
+    tasks = partitions(vectors)
+    side = max(1, round((2 * tasks) ** 0.5))
+
+    def in_cells(table: DataFrame, width: str, row: Column, column: Column) -> DataFrame:
+        cell = (F.col(width).cast("long") * side + row) * side + column
+        return table.withColumn("cell", cell).drop(width).repartition(tasks, "cell")
+
+    def line(number: str) -> Column:
+        return F.pmod(F.xxhash64(number), F.lit(side))
+
+    every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    asked = saved(index.mapInArrow(packs, _PACK).withColumn("pack", F.monotonically_increasing_id()), "queries")
+    asked = asked.withColumnsRenamed({"width": "q_width", "bits": "q_bits", "slices": "q_slices"}).withColumn("place_in_line", every)
+    blocks = in_cells(index.drop("queries").withColumn("place_in_line", every), "width", line("block"), F.col("place_in_line")).drop("place_in_line")
+    meetings = blocks.join(in_cells(asked, "q_width", F.col("place_in_line"), line("pack")).drop("place_in_line", "pack"), "cell").drop("cell")
     hits = meetings.mapInArrow(search, _HIT)
     order = Window.partitionBy("home", "place").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

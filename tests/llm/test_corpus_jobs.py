@@ -174,6 +174,14 @@ def test_top_k_matches_brute_force(spark):
     assert top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_top_k_keeps_lengths_apart_and_spreads_its_work(spark):
+    rows = [(i, [float(i % 7)] * (2 + i % 3)) for i in range(60)]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(5), F.col("vec_id") < 6, k=50)
+    assert {(r.query_id, r.vec_id) for r in found.collect()} == {(q, i) for q in range(6) for i in range(60) if i != q and i % 3 == q % 3}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cell" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(2)
     common = [" menu", "menu", "", "legal", "a notice that is longer than any story on the pages of this site", *(f"rare {i}" for i in range(60))]
