@@ -32,6 +32,8 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS, SET_BITS = 256, 1024
 #: Candidates whose estimated similarity lies this much below the threshold are dropped. Fewer than one true link in 100,000 is.
 MARGIN = 0.3
+#: Sets from this size on get a second, finer odd sketch, as their parity bitmaps are full: its samples, bits and margin.
+LONG_SET, FINE_SAMPLES, FINE_BITS, FINE_MARGIN = 2000, 2048, 8192, 0.06
 #: Buckets up to this size are compared pair by pair at once.
 SMALL_BUCKET = 6
 
@@ -67,10 +69,20 @@ def _parities(places: np.ndarray, size: int) -> list[int]:
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
-def described(shingles: np.ndarray) -> tuple[int, int, list[int], list[int], list[int]]:
-    """Size, class key, band keys, odd sketch and own parity bitmap of a set."""
+def _fine(shingles: np.ndarray) -> list[int]:
+    """The number of samples and the odd sketch of a large set: its least hash in each of ``FINE_SAMPLES`` equal shares of all hashes."""
+    if len(shingles) < LONG_SET:
+        return []
+    hashes = np.sort(mixed(shingles.copy()))
+    share = hashes >> np.uint64(65 - FINE_SAMPLES.bit_length())
+    samples = hashes[np.append(True, share[1:] != share[:-1])]
+    return [len(samples), *_parities(mixed(samples), FINE_BITS)]
+
+
+def described(shingles: np.ndarray) -> tuple[int, int, list[int], list[int], list[int], list[int]]:
+    """Size, class key, band keys, odd sketch, own parity bitmap and, if it is large, the finer odd sketch of a set."""
     if not len(shingles):
-        return 0, 0, [], [], []
+        return 0, 0, [], [], [], []
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     samples = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(low), 2048):
@@ -78,7 +90,7 @@ def described(shingles: np.ndarray) -> tuple[int, int, list[int], list[int], lis
     places = samples.astype(np.uint64) | np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(32)
     bands = np.add.reduce(mixed(places).reshape(BANDS, ROWS) * np.array([1, 3, 5, 7], np.uint64), 1)
     key = mixed(np.array([mixed(shingles).sum(dtype=np.uint64) ^ np.uint64(len(shingles))]))
-    return len(shingles), int(key.view(np.int64)[0]), bands.view(np.int64).tolist(), _parities(mixed(places), SKETCH_BITS), _parities(shingles, SET_BITS)
+    return len(shingles), int(key.view(np.int64)[0]), bands.view(np.int64).tolist(), _parities(mixed(places), SKETCH_BITS), _parities(shingles, SET_BITS), _fine(shingles)
 
 
 def similarity(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
@@ -98,6 +110,18 @@ def estimated(left: Column, right: Column) -> Column:
     return 1 + F.log(inside) * (SKETCH_BITS / (4 * BANDS * ROWS))
 
 
+def finely_near(left: Column, right: Column, percent: int) -> Column:
+    """False for large sets whose finer sketches suggest that they are less alike, beyond all but one chance in 100,000."""
+    a, b = left["fine"], right["fine"]
+    words = F.zip_with(F.slice(a, 2, FINE_BITS // 64), F.slice(b, 2, FINE_BITS // 64), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    odd = F.aggregate(words, F.lit(0), lambda total, n: total + n)
+    differing = -F.log(F.greatest(1 - 2 * odd / FINE_BITS, F.lit(1e-3))) * (FINE_BITS / 2)
+    # Shares in which a pair at the threshold has hashes at all.
+    filled = FINE_SAMPLES * (1 - F.exp(-(left["size"] + right["size"]) / ((1 + percent / 100) * FINE_SAMPLES)))
+    near = (a[0] + b[0] - differing) / 2 >= (percent / 100 - FINE_MARGIN) * filled
+    return F.when((F.size(a) > 0) & (F.size(b) > 0), near).otherwise(True)
+
+
 def possible(left: Column, right: Column, percent: int) -> Column:
     """False only for sets that surely are less alike: each bit that differs stands for a shingle that one of them lacks."""
     sizes = left["size"] + right["size"]
@@ -152,6 +176,7 @@ def _pairs(grouped: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     other = others.select(F.col("band").alias("bucket"), F.col("r").alias("d"), F.col("root").alias("top"), F.col("about").alias("other")).hint("merge")  # stored, it looks far smaller than it is
     own, theirs = F.col("about"), F.col("other")
     near = possible(own, theirs, percent) & (estimated(own["sketch"], theirs["sketch"]) >= percent / 100 - MARGIN)
+    near = near & finely_near(own, theirs, percent)
     found = grouped.join(other, (F.col("band") == F.col("bucket")) & apart & near)
     return found.select(F.greatest("r", "d").alias("a"), F.least("r", "d").alias("b"))
 
@@ -176,8 +201,8 @@ def _links(members: DataFrame, full: DataFrame, words: int, percent: int) -> Dat
 
 def _grouped(docs: DataFrame, text: str, words: int, percent: int) -> tuple[DataFrame, DataFrame, str, str, str]:
     """The stored documents and their rows without texts, with the names of the columns for row number, set size and group."""
-    row, size, own, bands, sketch, parity = fresh(docs, "row", "n_shingles", "own", "bands", "sketch", "parity")
-    fields = [T.StructField(c, T.LongType()) for c in (size, own)] + [T.StructField(c, T.ArrayType(T.LongType())) for c in (bands, sketch, parity)]
+    row, size, own, bands, sketch, parity, fine = fresh(docs, "row", "n_shingles", "own", "bands", "sketch", "parity", "fine")
+    fields = [T.StructField(c, T.LongType()) for c in (size, own)] + [T.StructField(c, T.ArrayType(T.LongType())) for c in (bands, sketch, parity, fine)]
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,12 +219,12 @@ def _grouped(docs: DataFrame, text: str, words: int, percent: int) -> tuple[Data
     firsts = full.select(F.col(row).alias("r"), F.explode(bands).alias("band")).join(classes.select(F.col("first").alias("r")), "r", "left_semi")
     shared = firsts.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = firsts.join(shared, "band").groupBy("r").agg(F.sum("n").alias("met"), F.collect_list(F.struct("band", "n")).alias("buckets"))  # at most BANDS each
-    about = F.struct(F.col(size).alias("size"), F.col(sketch).alias("sketch"), F.col(parity).alias("parity"))
+    about = F.struct(F.col(size).alias("size"), F.col(sketch).alias("sketch"), F.col(parity).alias("parity"), F.col(fine).alias("fine"))
     members = saved(buckets.join(full.select(F.col(row).alias("r"), about.alias("about")), "r").select("r", "met", "about", F.inline("buckets")), "members")
     groups = components(_links(members, full.select(F.col(row).alias("r"), F.col(text).alias("body")), words, percent))
 
     # The class of a row is named by its first row, and its group by the least of these.
-    rows = table.drop(text, bands, sketch, parity)
+    rows = table.drop(text, bands, sketch, parity, fine)
     which, first, node, top = fresh(rows, "which", "first", "node", "top")
     roots = classes.toDF(which, first).join(groups.toDF(node, top), F.col(first) == F.col(node), "left")
     rows = rows.join(roots.select(which, F.coalesce(top, first).alias(top)), F.col(own) == F.col(which), "left")

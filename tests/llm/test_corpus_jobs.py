@@ -14,12 +14,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from debtlens.llm import quality
+from debtlens.llm import near, quality
 from debtlens.llm.decontaminate import drop_contaminated, find_contamination
 from debtlens.llm.lines import drop_boilerplate
 from debtlens.llm.near import drop_near_duplicates, near_duplicates
 from debtlens.llm.quality import PRIOR_CHARS, SLACK, probabilities, rate_quality, with_perplexity
 from debtlens.llm.repeats import remove_repeats
+from debtlens.llm.scratch import saved
 from debtlens.llm.shards import shuffle_into_shards
 from debtlens.llm.topk import top_k
 from debtlens.llm.toxicity import fit, with_toxicity
@@ -159,6 +160,35 @@ def test_links_whose_sketches_suggest_far_less_are_kept(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
 
 
+def test_long_texts_below_the_threshold_are_not_compared_in_full(spark, monkeypatch):
+    """Long texts that share two thirds of their shingles, and true links among them."""
+    rng = random.Random(21)
+    shared = [f"s{i}" for i in range(2400)]
+    rows = [(i, " ".join(shared + [f"own{i}n{j}" for j in range(640)])) for i in range(60)]
+    rows += [(100 + i, rows[i][1] + f" tail{i}" * rng.randrange(1, 300)) for i in range(0, 60, 6)]
+    checked = []
+    monkeypatch.setattr("debtlens.llm.near.saved", lambda df, label: (out := saved(df, label), label == "pairs" and checked.append(out.count()))[0])
+    expected, _ = near_groups(rows)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "component_id")
+    assert Counter(map(tuple, found.collect())) == expected
+    assert sum(checked) < 0.1 * len(rows) * (len(rows) - 1) / 2
+
+
+def test_fine_sketches_keep_pairs_at_the_threshold(spark):
+    rng, rows = np.random.default_rng(2), []
+    for size in (2000, 3000, 20_000):
+        for share in (6 / 7, 10 / 13):  # of each set: similarities of 0.75 and 0.625
+            for _ in range(25):
+                common = rng.integers(0, 2**63, int(size * share), np.uint64)
+                sets = [np.unique(np.append(common, rng.integers(0, 2**63, size - len(common), np.uint64))) for _ in range(2)]
+                rows.append((share > 0.8, *({"size": len(s), "fine": near._fine(s)} for s in sets)))
+    about = "struct<size: long, fine: array<long>>"
+    table = spark.createDataFrame(rows, f"alike boolean, a {about}, b {about}")
+    found = table.groupBy("alike").agg(F.avg(near.finely_near(F.col("a"), F.col("b"), 75).cast("int")).alias("kept")).collect()
+    kept = {r.alike: r.kept for r in found}
+    assert kept[True] == 1 and kept[False] < 0.05
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.3, (300, 20)).round(2)
