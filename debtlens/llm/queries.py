@@ -17,6 +17,7 @@ from debtlens.llm.packing import pack_documents
 from debtlens.llm.pieces import decode, encode
 from debtlens.llm.quality import rate_quality
 from debtlens.llm.repeats import remove_repeats
+from debtlens.llm.scratch import saved
 from debtlens.llm.shards import shuffle_into_shards
 from debtlens.llm.token_files import read_tokens, write_tokens
 from debtlens.llm.topk import top_k
@@ -109,7 +110,9 @@ def page_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The text lines of every web page without those that over a fiftieth of the site's pages repeat."""
     pages = _table(spark, source_dir, "pages")
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    return drop_boilerplate(pages.select("page_id", host.alias("host"), html_lines(F.col("html")).alias("text")), "host")
+    # Stored, so that the tags are taken out once and not in each of the steps.
+    lines = saved(pages.select("page_id", host.alias("host"), html_lines(F.col("html")).alias("text")), "page-lines")
+    return drop_boilerplate(lines, "host")
 
 
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
