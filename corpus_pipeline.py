@@ -15,19 +15,23 @@ from debtlens.llm import near
 from debtlens.llm.decontaminate import drop_contaminated
 from debtlens.llm.lines import drop_boilerplate
 from debtlens.llm.pieces import encode
-from debtlens.llm.scratch import saved
+from debtlens.llm.scratch import fresh, saved
 from debtlens.llm.toxicity import fit, with_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones doesn't call toxic."""
     model = fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_toxicity(docs, model, out="toxicity").where("toxicity < 0.5").drop("toxicity")
+    score, = fresh(docs, "toxicity")
+    return with_toxicity(docs, model, out=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that over a fiftieth of their source repeats."""
-    kept = drop_boilerplate(docs, "source").drop("n_lines", "n_dropped")
+    counts = [c for c in docs.columns if c.lower() in ("n_lines", "n_dropped")]
+    aside = dict(zip(counts, fresh(docs, *counts), strict=True))  # own columns of the documents with the names of the added ones
+    kept = drop_boilerplate(docs.withColumnsRenamed(aside), "source").drop("n_lines", "n_dropped")
+    kept = kept.withColumnsRenamed({new: old for old, new in aside.items()})
     return kept.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.char_length("text").cast("long"))).select(docs.columns)
 
 

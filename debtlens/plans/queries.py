@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
-from debtlens.operators import analytics, audit, clean, dashboard, integrity, outlook, records, report, star, summaries
+from debtlens.operators import analytics, audit, clean, dashboard, integrity, outliers, outlook, records, report, star, summaries
 from debtlens.plans import jobs
 from debtlens.plans.workspace import Workspace
 from debtlens.session import new_run_dir, shared_dir
@@ -75,6 +75,11 @@ def double_counted_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.double_counted_records(ws.inputs, ws.config)
 
 
+def suspicious_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts that are out of scale with their own series."""
+    return outliers.suspicious_amounts(workspace(spark, source_dir).panel_rows)
+
+
 def dim_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return workspace(spark, source_dir).star_rows.countries
 

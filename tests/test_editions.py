@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from debtlens.config import ID_COLUMNS
-from debtlens.operators import audit, clean, editions, star
+from debtlens.operators import audit, clean, editions, outliers, outlook, star
 from debtlens.plans import jobs
 from debtlens.plans.workspace import Workspace
 from debtlens.sources import sinks
@@ -110,6 +110,17 @@ def test_published_fact_has_filters_for_countries(spark, scratch):
     assert duckdb.execute(probe % "QQQ").fetchone()[0] is True
 
 
+def test_suspicious_amounts_and_payments_ahead(spark):
+    rows = [("AAA", "S", year, str(v)) for year, v in enumerate([10, -20, 30, 0, 4000, "0.1", 20], 2010)] + [("AAA", "T", 2010 + i, "1") for i in range(4)] + [("AAA", "T", 2019, "900")] * 3
+    panel = spark.createDataFrame(rows * 2, "country_code string, series_code string, year int, v string").selectExpr("*", "CAST(v AS decimal(24,4)) AS debt_value_usd")
+    found = {(r.series_code, r.year, r.typical_usd, r.times_typical) for r in outliers.suspicious_amounts(panel).collect()}
+    assert found == {("S", 2014, 20.0, 200.0), ("S", 2015, 20.0, 0.005), ("T", 2019, 1.0, 900.0)}
+
+    due = panel.filter("series_code = 'T'").withColumn("measure_type", F.lit("debt_service"))
+    ahead = outlook.debt_service_outlook(due.union(due.withColumn("measure_type", F.lit("debt_stock"))))
+    assert [tuple(r) for r in ahead.collect()] == [("AAA", "T", 2010, 2019, Decimal(5408), 2019, Decimal(5400))]
+
+
 def test_clean_panel_records_its_profile(spark, scratch):
     run = jobs.clean_panel_run(Workspace(export(spark, ROWS), materialise=False), f"{scratch}/clean")
     profile = run.profile.first()
