@@ -49,7 +49,7 @@ def test_every_cell_has_one_outcome(spark, scratch):
         ("BBB", "kept"): 1, ("BBB", "missing"): 1, ("BBB", "unreadable"): 1,
         ("CCC", "unreadable"): 1, ("CCC", "no_region"): 1, ("CCC", "missing"): 1,
         ("DDD", "no_region"): 2, ("DDD", "unreadable"): 1,
-    }
+    }
     held = {(r.country_code, r.series_code, r.year, r.amount_text) for r in quarantine.collect()}
     assert held == {
         ("AAA", "B", 2020, "1,250,000"), ("AAA", "B", 2021, "1e20"), ("AAA", "B", 2022, "99999999999999999999.99995"),
