@@ -99,11 +99,15 @@ def running_counts(df: DataFrame, value_col: str, descending: bool = False, num_
     Rows are counted by value with partial sums first, so a value that most
     rows share weighs no more than any other.
     """
+    from debtlens.session import scratch_dir
+
     value = F.col("__value").desc_nulls_last() if descending else F.col("__value").asc_nulls_last()
     counts = df.groupBy(F.col(value_col).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
-    ensure_checkpoint_dir(df.sparkSession)
     parts = counts.repartitionByRange(num_partitions or default_partitions(df), value).withColumn("__part", F.spark_partition_id())
-    parts = parts.checkpoint(eager=True)
+    # Stored, so that both branches below see the same range bounds.
+    path = f"{scratch_dir(df.sparkSession, 'values')}/counts.parquet"
+    parts.write.parquet(path)
+    parts = df.sparkSession.read.schema(parts.schema).parquet(path)
     sizes = parts.groupBy(F.col("__part").alias("__of")).agg(F.sum("__n").alias("__size"))
     # One row per partition: a bounded table, safe to order globally and broadcast.
     offsets = sizes.select("__of", (F.sum("__size").over(Window.orderBy("__of")) - F.col("__size")).alias("__offset"))
