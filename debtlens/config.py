@@ -96,5 +96,9 @@ class PanelConfig:
     def with_years(self, start_year: int, end_year: int) -> "PanelConfig":
         return replace(self, start_year=start_year, end_year=end_year)
 
+    def with_every_series(self) -> "PanelConfig":
+        """Keep all series in US dollars, such as income and exports, not only those on debt."""
+        return replace(self, debt_terms=(self.unit_term,))
+
 
 DEFAULT_CONFIG = PanelConfig()

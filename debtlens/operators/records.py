@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
-from debtlens.functions.classify import is_relevant
+from debtlens.functions.classify import is_relevant, measure_type
 from debtlens.operators import clean
 from debtlens.sources.raw import RawTables
 
@@ -29,15 +29,19 @@ def _counted(total: str) -> Column:
     return (F.col(total) * F.col("copies").cast("decimal(10,0)")).cast("decimal(38,4)")
 
 
-def counterpart_breakdown(inputs: RawTables, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+def counterpart_breakdown(inputs: RawTables, config: PanelConfig = DEFAULT_CONFIG, measure: str | None = None) -> DataFrame:
     """What each country owes to each creditor area per series in the reporting year.
 
     ``inputs`` are trimmed. ``world_total_usd`` is the all-creditor amount that
     the export itself states, and ``share_pct`` the area's percentage of it;
-    both are null where the export states none.
+    both are null where the export states none. ``measure`` keeps the series of
+    one measure type.
     """
     this_year = clean.resolve_layout(inputs.data, config.with_years(config.main_year, config.main_year))
-    wide = inputs.data.where(is_relevant(F.col("series_name"), config) & (F.col("counterpart_area_code") != "")).dropDuplicates()
+    wide = inputs.data.where(is_relevant(F.col("series_name"), config) & (F.col("counterpart_area_code") != ""))
+    if measure:
+        wide = wide.where(measure_type(F.col("series_name"), F.col("series_code"), config) == measure)
+    wide = wide.dropDuplicates()
     totals = clean.unpivot_years(wide, this_year).groupBy("country_code", "counterpart_area_code", "series_code").agg(
         *(F.max(name).alias(name) for name in ("country_name", "counterpart_area_name", "series_name")), F.sum("debt_value_usd").alias("total")
     )
@@ -85,6 +89,14 @@ LEFT JOIN owed w ON w.country_code = o.country_code AND w.series_code = o.series
 WHERE o.counterpart_area_code <> '' AND upper(o.counterpart_area_code) <> 'WLD'
 """
 
+# Debt stocks owed to single creditor areas, for the statements of other jobs.
+STOCKS_OWED_SQL = _ALL_AREAS_SQL + f"""
+SELECT country_code, counterpart_area_code, series_code, CAST(sum(debt_value_usd) AS DECIMAL(38,4)) AS amount_usd
+FROM joined
+WHERE year = {DEFAULT_CONFIG.main_year} AND measure_type = 'debt_stock' AND counterpart_area_code <> '' AND upper(counterpart_area_code) <> 'WLD'
+GROUP BY ALL
+"""
+
 DOUBLE_COUNTED_RECORDS_SQL = clean.PANEL_SQL + """,
 sources AS (SELECT country_code, series_code, year, count(*) AS source_rows FROM amounts WHERE debt_value_usd IS NOT NULL GROUP BY ALL)
 SELECT country_code, series_code, year, count(*) AS record_count, any_value(source_rows) AS source_rows,

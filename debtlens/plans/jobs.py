@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from debtlens.config import DEFAULT_CONFIG, ID_COLUMNS, PanelConfig
 from debtlens.functions.formatting import money
-from debtlens.operators import analytics, audit, clean, dashboard, report, star, summaries
+from debtlens.operators import analytics, audit, clean, dashboard, outlook, profiles, records, report, star, summaries
 from debtlens.plans.workspace import Workspace
 from debtlens.session import scratch_dir
 from debtlens.sources import processed, sinks
@@ -50,6 +50,22 @@ def cleaning_audit(ws: Workspace, output_dir: str) -> tuple[DataFrame, DataFrame
     return audit.outcome_counts(cells), ws.spark.read.parquet(path)
 
 
+def country_profiles(ws: Workspace, output_dir: str, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write a table of all country profiles and a page of text for each country to ``output_dir``.
+
+    The years of ``ws`` reach from the first of ``config`` to the last scheduled
+    payments, so that one panel serves both. Page ``X`` lies in ``pages/country_code=X``.
+    """
+    panel = ws.panel_rows
+    owed = records.counterpart_breakdown(ws.inputs, config, measure="debt_stock")
+    due = outlook.debt_service_outlook(panel.filter(F.col("year") >= outlook.FIRST_YEAR))
+    path = f"{output_dir}/profiles.parquet"
+    profiles.country_profiles(panel.filter(F.col("year") <= config.end_year), owed, due, config).write.parquet(path)
+    written = ws.spark.read.parquet(path)
+    profiles.profile_pages(written, config).write.partitionBy("country_code").text(f"{output_dir}/pages")
+    return written
+
+
 class RunResult(NamedTuple):
     output_dir: str
     counts: DataFrame

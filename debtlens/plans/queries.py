@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import DEFAULT_CONFIG, PanelConfig
-from debtlens.operators import analytics, audit, clean, dashboard, integrity, outliers, outlook, records, report, star, summaries
+from debtlens.operators import analytics, audit, burden, clean, dashboard, forecast, integrity, outliers, outlook, peers, records, report, star, summaries
 from debtlens.plans import jobs
 from debtlens.plans.workspace import Workspace
-from debtlens.session import new_run_dir, shared_dir
+from debtlens.session import new_run_dir, scratch_dir, shared_dir
 from debtlens.sources import processed, sinks
 
 
@@ -80,6 +80,39 @@ def suspicious_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return outliers.suspicious_amounts(workspace(spark, source_dir).panel_rows)
 
 
+def debt_burden(spark: SparkSession, source_dir: str) -> DataFrame:
+    """External debt against income, exports and reserves, per country and year."""
+    ws = workspace(spark, source_dir, DEFAULT_CONFIG.with_every_series(), single_branch=True)
+    return burden.debt_burden(ws.likely_inputs, ws.config)
+
+
+def distress_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spans of years since 1970 in which a country's arrears were high."""
+    years = DEFAULT_CONFIG.with_every_series().with_years(burden.FIRST_CRISIS_YEAR, DEFAULT_CONFIG.end_year)
+    ws = workspace(spark, source_dir, years, single_branch=True)
+    return burden.distress_episodes(ws.likely_inputs, ws.config)
+
+
+def debt_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debt stocks projected five years ahead, with the error of an earlier projection."""
+    return forecast.debt_forecast(workspace(spark, source_dir, single_branch=True).panel_rows)
+
+
+def similar_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each country, the five that owe the most similar debts to the same creditors."""
+    ws = workspace(spark, source_dir, single_branch=True)
+    owed = records.counterpart_breakdown(ws.inputs, ws.config, measure="debt_stock")
+    path = f"{scratch_dir(spark, 'owed')}/owed.parquet"  # small, and read once for each side of the comparison
+    owed.select("country_code", "counterpart_area_code", "series_code", "amount_usd").write.parquet(path)
+    return peers.similar_borrowers(spark.read.parquet(path))
+
+
+def country_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a page on every country for the report; returns the figures in them."""
+    ws = workspace(spark, source_dir, DEFAULT_CONFIG.with_years(DEFAULT_CONFIG.start_year, outlook.LAST_YEAR))
+    return jobs.country_profiles(ws, new_run_dir(spark, "country-profiles"))
+
+
 def dim_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return workspace(spark, source_dir).star_rows.countries
 

@@ -46,6 +46,11 @@ class Workspace:
         """Headers snake-cased and cells trimmed."""
         return clean.normalise_inputs(self.raw)
 
+    @cached_property
+    def likely_inputs(self) -> RawTables:
+        """:attr:`inputs` with the rows of the wanted counterpart and few others; the Parquet reader skips the rest."""
+        return clean.normalise_inputs(self.raw._replace(data=clean.likely_counterpart(self.raw.data, self.config)))
+
     @cached_property
     def layout(self) -> clean.Layout:
         return clean.resolve_layout(self.inputs.data, self.config)
@@ -55,8 +60,7 @@ class Workspace:
         """The panel without ids (cheaper when ids are not needed); written as
         a columnar table on first use when the workspace materialises."""
         self.layout
-        likely = self.raw._replace(data=clean.likely_counterpart(self.raw.data, self.config))
-        rows = clean.panel_rows(clean.normalise_inputs(likely), self.config)
+        rows = clean.panel_rows(self.likely_inputs, self.config)
         if not self.materialise:
             return rows
         self._folder = scratch_dir(self.spark, "panel")
