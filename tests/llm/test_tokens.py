@@ -33,6 +33,20 @@ def test_pieces_equal_the_model_and_decode(spark, folder):
     assert all(r.decoded == (r.text or "").replace("▁", " ") for r in rows)
 
 
+@pytest.mark.parametrize("section", [1, 3, 8])
+def test_giant_texts_are_encoded_in_sections(spark, folder, section):
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as file:
+        model = file.read()
+    own = SentencePieceProcessor(model_proto=model)
+    texts = [*TEXTS, "ends in a space ", "ends in spaces   ", "   ", " ", "  a   b\n  c \n", "nospaceatallhere", "😀😀 😀 😀😀😀 x"]
+    docs = spark.createDataFrame([(i // 2, t, i) for i, t in enumerate(texts) for _ in range(1 + i % 3)], "section long, text string, high long")
+    encoded = encode(docs, model, section=section)
+    assert encoded.columns == ["section", "text", "high", "ids"]
+    expected = [(i // 2, t, i, own.encode(t or "")) for i, t in enumerate(texts) for _ in range(1 + i % 3)]
+    assert sorted(map(repr, map(tuple, encoded.collect()))) == sorted(map(repr, expected))
+    assert encode(docs.select("text"), model, section=section).count() == docs.count()
+
+
 @pytest.mark.parametrize("name, more", [("word_bpe_49k", []), ("word_bpe_49k", ["a<|endoftext|>b <|ENDOFTEXT|>"]), ("byte_bpe_50k", [])])
 def test_files_give_back_all_ids_in_order(spark, folder, scratch, name, more):
     with open(f"{folder}/{name}.json", encoding="utf-8") as file:
